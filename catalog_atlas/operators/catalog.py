@@ -35,19 +35,18 @@ def extract_features(films: DataFrame) -> DataFrame:
         "_overview", "overview").withColumnRenamed("_release_date", "release_date")
 
 
-def state_year(state: DataFrame) -> DataFrame:
-    """One-row table with the data's current year: the year of its latest publication."""
+def data_year(versions: DataFrame) -> int | None:
+    """The data's current year: the UTC year of its latest publication.
+
+    A single partial-aggregated scan of one column; the catalog then uses it as a
+    literal, which lets the date filter reach the scan.
+    """
     latest_utc = F.convert_timezone(None, F.lit("UTC"), F.max("published_at"))
-    return state.agg(F.year(latest_utc).alias("_year"))
+    return versions.agg(F.year(latest_utc)).first()[0]
 
 
-def _with_year(films: DataFrame, year: int | None, year_source: DataFrame | None) -> tuple[DataFrame, Column]:
-    if year is not None:
-        return films, F.lit(year)
-    if year_source is None:
-        return films, F.year(F.current_date())
-    # A single-row table: broadcasting it is bounded by construction.
-    return films.crossJoin(F.broadcast(year_source)), F.col("_year")
+def _year_col(year: int | None) -> Column:
+    return F.lit(year) if year is not None else F.year(F.current_date())
 
 
 def _feed(rows: DataFrame, order: list[Column], pages: int | None, page_size: int) -> DataFrame:
@@ -71,12 +70,10 @@ def top_rated_feed(state: DataFrame, language: str = DEFAULT_LOCALE,
 
 
 def recent_feed(state: DataFrame, language: str = DEFAULT_LOCALE, year: int | None = None,
-                pages: int | None = PAGES, page_size: int = PAGE_SIZE,
-                year_source: DataFrame | None = None) -> DataFrame:
+                pages: int | None = PAGES, page_size: int = PAGE_SIZE) -> DataFrame:
     """Films of a locale released in ``year`` (default: the current year), newest first."""
     rows = extract_features(state.where(F.col("language") == language))
-    rows, year_col = _with_year(rows, year, year_source)
-    rows = rows.where(in_year(F.col("release_date"), year_col))
+    rows = rows.where(in_year(F.col("release_date"), _year_col(year)))
     order = [F.col("release_date").desc_nulls_last(), F.col("id").asc()]
     return _feed(rows, order, pages, page_size)
 
@@ -100,8 +97,7 @@ def catalog_order() -> list[Column]:
 
 
 def catalog_from_state(state: DataFrame, language: str | None = DEFAULT_LOCALE,
-                       year: int | None = None, min_vote_count: int = MIN_VOTE_COUNT,
-                       year_source: DataFrame | None = None) -> DataFrame:
+                       year: int | None = None, min_vote_count: int = MIN_VOTE_COUNT) -> DataFrame:
     """Uncapped catalog of one locale, or of every locale when ``language`` is None.
 
     Each state row is already one film in one locale, so no dedup shuffle is needed:
@@ -109,7 +105,7 @@ def catalog_from_state(state: DataFrame, language: str | None = DEFAULT_LOCALE,
     """
     rows = state if language is None else state.where(F.col("language") == language)
     rows = extract_features(rows)
-    rows, year_col = _with_year(rows, year, year_source)
+    year_col = _year_col(year)
     popular = F.coalesce(F.col("vote_count") >= min_vote_count, F.lit(False))
     recent = F.coalesce(in_year(F.col("release_date"), year_col), F.lit(False))
     tagged = tag_category(rows, popular, recent)

@@ -21,8 +21,9 @@ def film_state(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def catalog(spark: SparkSession, tables_dir: str, language: str | None = cat.DEFAULT_LOCALE) -> DataFrame:
     """The uncapped catalog, with the data's current year as the recent feed's year."""
-    state = film_state(spark, tables_dir)
-    return cat.catalog_from_state(state, language=language, year_source=cat.state_year(state))
+    versions = tables.film_versions(spark, tables_dir)
+    return cat.catalog_from_state(current_state(versions), language=language,
+                                  year=cat.data_year(versions))
 
 
 def stand_in_coordinates(films: DataFrame) -> DataFrame:
@@ -96,8 +97,8 @@ ORDER BY vote_average DESC NULLS LAST, id LIMIT 100
 
 
 def recent_feed_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    state = film_state(spark, tables_dir)
-    return cat.recent_feed(state, year_source=cat.state_year(state))
+    versions = tables.film_versions(spark, tables_dir)
+    return cat.recent_feed(current_state(versions), year=cat.data_year(versions))
 
 
 RECENT_FEED_SQL = f"""

@@ -1,9 +1,11 @@
 """k-means on the two-dimensional map.
 
-Centroids are few (k per group), so they travel inside the plan as a literal array
-and every point picks its nearest one with ``array_min`` in the JVM; no join and no
-shuffle are needed to assign. One iteration is a single aggregate over the points
-whose result has one row per centroid. Sums of coordinates are taken in decimal,
+Centroids are few (k per group). They travel as a small broadcast table with one
+row per group holding the group's centroid array, and every point picks its nearest
+centroid with ``array_min`` in the JVM; the points are never shuffled to assign.
+Keeping the centroids as data rather than literals lets every iteration reuse the
+same compiled plan. One iteration is a single aggregate over the points whose
+result has one row per centroid. Sums of coordinates are taken in decimal,
 which is exact, so the centroids do not depend on how the points are partitioned.
 
 Several independent runs (for example one per k, or one per fetch run) go through
@@ -47,14 +49,18 @@ def nearest_centroid(x: Column, y: Column, centres: Column) -> Column:
     return F.array_min(F.transform(centres, score))
 
 
-def _group_centres(centres: Mapping[object, Sequence[Point]]) -> Column:
+_CENTRES = "g long, _cs array<struct<c: int, cx: double, cy: double>>"
+
+
+def _with_centres(points: DataFrame, centres: Mapping[object, Sequence[Point]]) -> DataFrame:
+    """Attach each point's group centroids from a broadcast table (bounded by the check below)."""
     total = sum(len(v) for v in centres.values())
     if total > MAX_CENTROIDS_IN_PLAN:
-        raise ValueError(f"{total} centroids exceed the {MAX_CENTROIDS_IN_PLAN} held in a plan")
-    pairs = []
-    for g, pts in centres.items():
-        pairs += [F.lit(g), centroid_array(pts)]
-    return F.element_at(F.create_map(*pairs), F.col("g"))
+        raise ValueError(f"{total} centroids exceed the {MAX_CENTROIDS_IN_PLAN} broadcast to tasks")
+    rows = [(int(g), [(i, float(x), float(y)) for i, (x, y) in enumerate(pts)])
+            for g, pts in centres.items()]
+    table = points.sparkSession.createDataFrame(rows, _CENTRES)
+    return points.join(F.broadcast(table), "g")
 
 
 def assign(points: DataFrame, centroids: Sequence[Point]) -> DataFrame:
@@ -66,9 +72,9 @@ def assign(points: DataFrame, centroids: Sequence[Point]) -> DataFrame:
 
 
 def _stats(points: DataFrame, centres: Mapping[object, Sequence[Point]]) -> dict:
-    best = nearest_centroid(F.col("x"), F.col("y"), _group_centres(centres))
+    best = nearest_centroid(F.col("x"), F.col("y"), F.col("_cs"))
     rows = (
-        points.withColumn("_b", best)
+        _with_centres(points, centres).withColumn("_b", best)
         .groupBy("g", F.col("_b.cluster").alias("cluster"))
         .agg(F.count(F.lit(1)).alias("n"),
              F.sum(F.col("x").cast(_EXACT)).alias("sx"),
@@ -99,8 +105,7 @@ def lloyd(points: DataFrame, start: Mapping[object, Sequence[Point]], max_iter:
     for _ in range(max_iter):
         if not active:
             break
-        stats = _stats(pts.where(F.col("g").isin(list(active))),
-                       {g: centres[g] for g in active})
+        stats = _stats(pts, {g: centres[g] for g in active})
         moved = set()
         for g in active:
             new = []
@@ -120,9 +125,9 @@ def lloyd(points: DataFrame, start: Mapping[object, Sequence[Point]], max_iter:
     }
 
 
-def _uniform(seed: int, step: int) -> Column:
+def _uniform(seed: int, step) -> Column:
     """Deterministic uniform number in (0, 1) per point, independent of partitioning."""
-    h = F.xxhash64(F.col("_key"), F.lit(seed), F.lit(step))
+    h = F.xxhash64(F.col("_key"), F.lit(seed), step if isinstance(step, Column) else F.lit(step))
     return (F.pmod(h, F.lit(1 << 52)).cast("double") + 0.5) / float(1 << 52)
 
 
@@ -132,13 +137,14 @@ def kmeans_plus_plus(points: DataFrame, k: int, seed: int = 42) -> list[Point]:
     Drawing is an exponential race keyed by a hash of the point's key, so one
     aggregate per centre picks it and the choice does not depend on partitioning.
     """
-    pts = points.select(F.col("key").alias("_key"), "x", "y")
+    pts = checkpointed(points.select(F.lit(0).cast("long").alias("g"), F.col("key").alias("_key"), "x", "y"))
     first = pts.agg(F.min_by(F.struct("x", "y"), F.struct(_uniform(seed, 0), F.col("_key")))).first()[0]
     centres: list[Point] = [(first["x"], first["y"])]
     for step in range(1, k):
-        d = nearest_centroid(F.col("x"), F.col("y"), centroid_array(centres))["distance"]
-        race = -F.log(_uniform(seed, step)) / (d * d)
-        pick = (pts.withColumn("_d", d).where(F.col("_d") > 0)
+        d = nearest_centroid(F.col("x"), F.col("y"), F.col("_cs"))["distance"]
+        # The step number comes from the data (centres chosen so far), keeping the plan constant.
+        race = -F.log(_uniform(seed, F.size("_cs"))) / (d * d)
+        pick = (_with_centres(pts, {0: centres}).withColumn("_d", d).where(F.col("_d") > 0)
                 .agg(F.min_by(F.struct("x", "y"), F.struct(race, F.col("_key")))).first()[0])
         if pick is None:
             break
@@ -155,5 +161,5 @@ def fit(points: DataFrame, k: int = 10, seed: int = 42, max_iter: int = 300
         ) -> list[tuple[Point, int, float]]:
     """Fit k clusters on ``(key, x, y)`` points; clusters numbered by centroid position."""
     start = kmeans_plus_plus(points, k, seed)
-    result = lloyd(points.select(F.lit(0).alias("g"), "x", "y"), {0: start}, max_iter)[0]
+    result = lloyd(points.select(F.lit(0).cast("long").alias("g"), "x", "y"), {0: start}, max_iter)[0]
     return relabel_by_position(result)

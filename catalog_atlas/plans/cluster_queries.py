@@ -71,7 +71,7 @@ REFINE_SCHEMA = T.StructType([
 def refine(points: DataFrame, start: list[tuple[float, float]], max_iter: int = 300) -> DataFrame:
     """k-means from the given numbered centroids; one row per cluster with its final state."""
     spark = points.sparkSession
-    result = kmeans.lloyd(points.select(F.lit(0).alias("g"), "x", "y"), {0: start}, max_iter)[0]
+    result = kmeans.lloyd(points.select(F.lit(0).cast("long").alias("g"), "x", "y"), {0: start}, max_iter)[0]
     rows = [(c, p[0], p[1], int(n), float(cost)) for c, (p, n, cost) in enumerate(result)]
     return spark.createDataFrame(rows, REFINE_SCHEMA)
 
@@ -94,7 +94,7 @@ def k_sweep(mapped: DataFrame, ks: range = range(2, 13), max_iter: int = 300) ->
     starts = {k: [(r["x"], r["y"]) for r in head[:k]] for k in ks if k <= len(head)}
     if not starts:
         return spark.createDataFrame([], SWEEP_SCHEMA)
-    copies = points.withColumn("g", F.explode(F.array(*[F.lit(k) for k in starts])))
+    copies = points.withColumn("g", F.explode(F.array(*[F.lit(k).cast("long") for k in starts])))
     result = kmeans.lloyd(copies, starts, max_iter)
     rows = [(int(k), float(sum(cost for _, _, cost in res)), sum(1 for _, n, _ in res if n == 0))
             for k, res in sorted(result.items())]

@@ -17,6 +17,19 @@ from pyspark.sql import DataFrame, SparkSession
 PACKAGE_FOLDER = "catalog_atlas"
 
 
+def ship_with_tasks(module_name: str) -> None:
+    """Send a module's functions to Python workers by value.
+
+    Grouped-map kernels then run on executors that do not have this package
+    installed; the functions travel with the task instead of being imported there.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder configured for this session."""
     root = spark.conf.get("spark.checkpoint.dir", None)

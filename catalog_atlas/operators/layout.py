@@ -113,7 +113,13 @@ def _block_epochs(a: float, b: float, n_epochs: int, seed: int, negative_rate: i
         tails = np.array([index[v] for v in edges["tail"]], dtype=np.int64)
         tail_moves = edges["tail_in_block"].to_numpy(bool)
         eps = edges["eps"].to_numpy(float)
-        neg = sample[["hx", "hy"]].to_numpy(float)
+        own = np.unique(edges["head"].to_numpy())
+        own_idx = np.array([index[v] for v in own], dtype=np.int64)
+        # Repulsion draws uniformly over all films: this block's films at their live
+        # positions, other blocks' films through the fixed sample of their positions.
+        outside = sample[~sample["head"].isin(own)][["hx", "hy"]].to_numpy(float)
+        n_total = max(int(pdf["_n"].iloc[0]), len(own))
+        share_own = len(own) / n_total if len(outside) else 1.0
         rng = np.random.default_rng([seed, rnd, block])
         for epoch in range(e0, e1):
             alpha = 1.0 - epoch / n_epochs
@@ -129,16 +135,21 @@ def _block_epochs(a: float, b: float, n_epochs: int, seed: int, negative_rate: i
             np.add.at(pos, h, grad)
             moving = tail_moves[due]
             np.add.at(pos, t[moving], -grad[moving])
-            if len(neg):
+            if len(own_idx):
                 rep_h = np.repeat(h, negative_rate)
-                pick = rng.integers(0, len(neg), size=len(rep_h))
-                diff = pos[rep_h] - neg[pick]
+                from_own = rng.random(len(rep_h)) < share_own
+                other = np.empty((len(rep_h), 2))
+                other[from_own] = pos[own_idx[rng.integers(0, len(own_idx), int(from_own.sum()))]]
+                if len(outside):
+                    n_out = int((~from_own).sum())
+                    other[~from_own] = outside[rng.integers(0, len(outside), n_out)]
+                same = from_own & (other == pos[rep_h]).all(1)
+                diff = pos[rep_h] - other
                 d2 = (diff * diff).sum(1)
                 coef = 2.0 * b / ((0.001 + d2) * (a * np.power(d2, b) + 1.0))
                 grad = np.where((d2 > 0)[:, None], _clip(coef[:, None] * diff), 4.0) * alpha
+                grad[same] = 0.0
                 np.add.at(pos, rep_h, grad)
-        own = np.unique(edges.loc[edges["head_in_block"], "head"].to_numpy())
-        own_idx = np.array([index[v] for v in own], dtype=np.int64)
         return pd.DataFrame({"id": own.astype(np.int64), "x": pos[own_idx, 0], "y": pos[own_idx, 1]})
     return run
 
@@ -186,7 +197,7 @@ def umap_layout(init: DataFrame, graph: DataFrame, n_epochs: int | None = None,
                           F.col("x").alias("hx"), F.col("y").alias("hy"), F.col("x").alias("tx"),
                           F.col("y").alias("ty"), "_blk", F.lit(False).alias("head_in_block"),
                           F.lit(False).alias("tail_in_block"), F.lit(1).alias("_kind")))
-        batch = with_pos.unionByName(sample).withColumn("_e0", F.lit(e0)).withColumn(
+        batch = with_pos.unionByName(sample).withColumn("_n", F.lit(n)).withColumn("_e0", F.lit(e0)).withColumn(
             "_e1", F.lit(e1)).withColumn("_round", F.lit(rnd))
         moved = batch.groupBy("_blk").applyInPandas(kernel, schema)
         positions = checkpointed(

@@ -10,7 +10,11 @@ spread over ``blocks²/2`` tasks.
 Approximate mode: films are ordered by a random-hyperplane code (similar vectors get
 similar codes) and cut into consecutive windows of ``window`` films, twice with a
 half-window shift, for several independent hyperplane sets. Only films sharing a
-window are compared, so the work grows linearly with the catalog.
+window are compared, so the work grows linearly with the catalog. Zero vectors are
+handled exactly: a zero vector lies at distance ``|v|`` from any vector ``v``, so the
+``k + 1`` lowest-id zero films (and, for zero films, the ``k + 1`` lowest-id films) are
+candidates of every film without computing anything; hyperplanes cannot rank those
+ties, which otherwise fill many neighbour lists.
 
 Ties: distances equal after rounding to 9 decimals go to the lower neighbour id.
 """
@@ -27,8 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from catalog_atlas.functions.geometry import tie_key
-from catalog_atlas.operators.ordering import dense_position
-from catalog_atlas.session import ship_with_tasks
+from catalog_atlas.session import checkpointed, ship_with_tasks
 
 ship_with_tasks(__name__)
 
@@ -121,31 +124,81 @@ def _hyperplanes(dim: int, n_planes: int, seed: int) -> np.ndarray:
     return np.random.default_rng(seed).standard_normal((n_planes, dim))
 
 
-def _dot(vector: str, direction: np.ndarray):
-    lit = F.array(*[F.lit(float(v)) for v in direction])
-    return F.aggregate(F.zip_with(F.col(vector), lit, lambda a, b: a * b), F.lit(0.0), lambda s, x: s + x)
+def _codes_udf(normals: np.ndarray):
+    """Arrow-batched projection: one integer code per hyperplane set, from the signs."""
+    tables, planes, _dim = normals.shape
+    flat = normals.reshape(tables * planes, -1).T
+    weights = (1 << np.arange(planes - 1, -1, -1)).astype(np.int64)
+
+    @F.pandas_udf(T.ArrayType(T.LongType()))
+    def codes(vectors: pd.Series) -> pd.Series:
+        if len(vectors) == 0:
+            return pd.Series([], dtype=object)
+        mat = np.array(vectors.tolist(), dtype=float).reshape(len(vectors), -1)
+        bits = (mat @ flat >= 0).reshape(len(vectors), tables, planes)
+        return pd.Series(list((bits * weights).sum(-1)))
+    return codes
+
+
+def _norm(vector: str):
+    return F.sqrt(F.aggregate(F.col(vector), F.lit(0.0), lambda s, x: s + x * x))
+
+
+def _zero_vector_pairs(vectors: DataFrame, k: int, key: str) -> DataFrame:
+    """Exact candidate pairs through zero vectors, from two lists of at most k + 1 ids."""
+    normed = vectors.select(key, _norm("vector").alias("_n"))
+    zeros = [r[0] for r in normed.where(F.col("_n") == 0).orderBy(key).limit(k + 1).collect()]
+    lowest = [(r[0], r[1]) for r in normed.orderBy(key).limit(k + 1).collect()]
+    if not zeros:
+        return None
+    to_zero = normed.select(key, F.explode(F.array(*[F.lit(z) for z in zeros])).alias("neighbour_id"),
+                            F.col("_n").alias("distance"))
+    from_zero = normed.where(F.col("_n") == 0).select(
+        key, F.explode(F.array(*[F.struct(F.lit(i).alias("i"), F.lit(float(n)).alias("n"))
+                                 for i, n in lowest])).alias("_o")).select(
+        key, F.col("_o.i").alias("neighbour_id"), F.col("_o.n").alias("distance"))
+    pairs = to_zero.unionByName(from_zero)
+    return pairs.where(F.col(key) != F.col("neighbour_id"))
 
 
 def approximate_knn(vectors: DataFrame, k: int = N_NEIGHBORS - 1, key: str = "id",
-                    tables: int = 6, planes: int = 12, window: int = 256, seed: int = 42) -> DataFrame:
-    """Approximate ``k`` nearest other films, comparing films only within code-ordered windows."""
+                    tables: int = 4, planes: int = 12, window: int = 64, seed: int = 42,
+                    rows_per_range: int = 200_000) -> DataFrame:
+    """Approximate ``k`` nearest other films, comparing films only within code-ordered windows.
+
+    For each hyperplane set the films are range-partitioned and sorted by their code,
+    and consecutive runs of ``window`` films inside a range form the comparison groups
+    (a second grid is shifted by half a window). All sets are processed by one shuffle
+    and one grouped kernel.
+    """
     first = vectors.select(F.size("vector")).first()
-    dim = first[0] if first else 0
-    base = vectors.select(key, "vector")
-    found = []
+    if first is None:
+        return _rank(vectors.select(F.col(key), F.lit(None).cast("long").alias("neighbour_id"),
+                                    F.lit(None).cast("double").alias("distance")).limit(0), k, key, [])
+    dim, n = first[0], vectors.count()
+    ranges = max(1, math.ceil(n / rows_per_range))
+    normals = np.stack([_hyperplanes(dim, planes, seed * 1000 + t) for t in range(tables)])
+    base = checkpointed(vectors.select(key, "vector", _codes_udf(normals)(F.col("vector")).alias("_codes")))
+    groups = []
     for t in range(tables):
-        normals = _hyperplanes(dim, planes, seed * 1000 + t)
-        code = sum((F.when(_dot("vector", normals[p]) >= 0, F.lit(1 << (planes - 1 - p)))
-                    .otherwise(F.lit(0)) for p in range(planes)), F.lit(0))
-        ordered = dense_position(
-            base.withColumn("_code", code).withColumn("_tie", F.xxhash64(F.col(key), F.lit(t))),
-            [F.col("_code"), F.col("_tie"), F.col(key)], pos_col="_p")
+        tie = F.xxhash64(F.col(key), F.lit(t))
+        ordered = (base.withColumn("_code", F.col("_codes")[t]).withColumn("_tie", tie)
+                   .repartitionByRange(ranges, "_code", "_tie", key)
+                   .sortWithinPartitions("_code", "_tie", key))
+        part = F.spark_partition_id()
+        local = F.monotonically_increasing_id() - F.shiftleft(part.cast("long"), 33)
+        tagged = ordered.select(key, "vector", part.alias("_part"), local.alias("_local"))
         for shift in (0, window // 2):
-            blocks = ordered.withColumn("_w", F.floor((F.col("_p") + shift) / window).cast("long")) \
-                .withColumn("_b", F.lit(0)).withColumn("_lo", F.lit(0)).withColumn("_hi", F.lit(0))
-            found.append(_pairs_within(blocks.select("_w", key, "vector", "_b", "_lo", "_hi"),
-                                       k, key, ["_w"]).drop("_w"))
-    pairs = found[0]
-    for more in found[1:]:
-        pairs = pairs.unionByName(more)
+            w = F.floor((F.col("_local") + shift) / window).cast("long")
+            groups.append(tagged.select(
+                key, "vector",
+                F.concat_ws(":", F.lit(t), F.lit(shift), F.col("_part"), w).alias("_w")))
+    blocks = groups[0]
+    for more in groups[1:]:
+        blocks = blocks.unionByName(more)
+    blocks = blocks.withColumn("_b", F.lit(0)).withColumn("_lo", F.lit(0)).withColumn("_hi", F.lit(0))
+    pairs = _pairs_within(blocks, k, key, ["_w"]).drop("_w")
+    through_zero = _zero_vector_pairs(vectors, k, key)
+    if through_zero is not None:
+        pairs = pairs.unionByName(through_zero)
     return _rank(pairs, k, key, [])

@@ -32,11 +32,12 @@ def spark():
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.driver.memory", "6g")
+        .config("spark.ui.showConsoleProgress", "false")
+        # A fresh shared folder per test session: no state from earlier runs.
+        .config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="atlas-tests-"))
     )
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="atlas-tests-"))
     yield session
 
 

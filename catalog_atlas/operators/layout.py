@@ -92,10 +92,6 @@ def fit_ab(min_dist: float = 0.1, spread: float = 1.0) -> tuple[float, float]:
     return float(a), float(b)
 
 
-def _clip(v: np.ndarray) -> np.ndarray:
-    return np.clip(v, -4.0, 4.0)
-
-
 def _block_epochs(a: float, b: float, n_epochs: int, seed: int, negative_rate: int):
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         e0, e1 = int(pdf["_e0"].iloc[0]), int(pdf["_e1"].iloc[0])
@@ -103,53 +99,68 @@ def _block_epochs(a: float, b: float, n_epochs: int, seed: int, negative_rate: i
         edges = pdf[pdf["_kind"] == 0].sort_values(["head", "tail"])
         sample = pdf[pdf["_kind"] == 1].sort_values("head")
         nodes = np.unique(np.concatenate([edges["head"].to_numpy(), edges["tail"].to_numpy()]))
-        index = {n: i for i, n in enumerate(nodes)}
         pos = np.zeros((len(nodes), 2))
-        for cols in (("head", "hx", "hy"), ("tail", "tx", "ty")):
-            idx = np.array([index[v] for v in edges[cols[0]]], dtype=np.int64)
-            pos[idx, 0] = edges[cols[1]].to_numpy()
-            pos[idx, 1] = edges[cols[2]].to_numpy()
-        heads = np.array([index[v] for v in edges["head"]], dtype=np.int64)
-        tails = np.array([index[v] for v in edges["tail"]], dtype=np.int64)
+        heads = np.searchsorted(nodes, edges["head"].to_numpy())
+        tails = np.searchsorted(nodes, edges["tail"].to_numpy())
+        for idx, xs, ys in ((heads, "hx", "hy"), (tails, "tx", "ty")):
+            pos[idx, 0] = edges[xs].to_numpy()
+            pos[idx, 1] = edges[ys].to_numpy()
         tail_moves = edges["tail_in_block"].to_numpy(bool)
         eps = edges["eps"].to_numpy(float)
         own = np.unique(edges["head"].to_numpy())
-        own_idx = np.array([index[v] for v in own], dtype=np.int64)
+        own_idx = np.searchsorted(nodes, own)
         # Repulsion draws uniformly over all films: this block's films at their live
         # positions, other blocks' films through the fixed sample of their positions.
         outside = sample[~sample["head"].isin(own)][["hx", "hy"]].to_numpy(float)
         n_total = max(int(pdf["_n"].iloc[0]), len(own))
         share_own = len(own) / n_total if len(outside) else 1.0
         rng = np.random.default_rng([seed, rnd, block])
+        n_nodes = len(nodes)
+        px, py = pos[:, 0].copy(), pos[:, 1].copy()
+        # An edge's k-th sample falls at epoch k * eps; start at the first one of this round.
+        next_at = eps * np.maximum(1.0, np.ceil(e0 / eps))
+        n_out = len(outside)
+
         for epoch in range(e0, e1):
             alpha = 1.0 - epoch / n_epochs
-            due = np.floor((epoch + 1) / eps) > np.floor(epoch / eps)
-            if not due.any():
+            due = np.flatnonzero(next_at <= epoch)
+            if len(due) == 0:
                 continue
+            next_at[due] += eps[due]
             h, t = heads[due], tails[due]
-            diff = pos[h] - pos[t]
-            d2 = (diff * diff).sum(1)
-            coef = np.where(d2 > 0, -2.0 * a * b * np.power(np.maximum(d2, 1e-300), b - 1.0)
-                            / (a * np.power(d2, b) + 1.0), 0.0)
-            grad = _clip(coef[:, None] * diff) * alpha
-            np.add.at(pos, h, grad)
+            dx, dy = px[h] - px[t], py[h] - py[t]
+            d2 = dx * dx + dy * dy
+            safe = np.maximum(d2, 1e-300)
+            pb = np.exp(b * np.log(safe))
+            coef = np.where(d2 > 0, -2.0 * a * b * pb / safe / (a * pb + 1.0), 0.0)
+            gx = np.clip(coef * dx, -4.0, 4.0) * alpha
+            gy = np.clip(coef * dy, -4.0, 4.0) * alpha
+            px += np.bincount(h, weights=gx, minlength=n_nodes)
+            py += np.bincount(h, weights=gy, minlength=n_nodes)
             moving = tail_moves[due]
-            np.add.at(pos, t[moving], -grad[moving])
+            px -= np.bincount(t[moving], weights=gx[moving], minlength=n_nodes)
+            py -= np.bincount(t[moving], weights=gy[moving], minlength=n_nodes)
             if len(own_idx):
                 rep_h = np.repeat(h, negative_rate)
-                from_own = rng.random(len(rep_h)) < share_own
-                other = np.empty((len(rep_h), 2))
-                other[from_own] = pos[own_idx[rng.integers(0, len(own_idx), int(from_own.sum()))]]
-                if len(outside):
-                    n_out = int((~from_own).sum())
-                    other[~from_own] = outside[rng.integers(0, len(outside), n_out)]
-                same = from_own & (other == pos[rep_h]).all(1)
-                diff = pos[rep_h] - other
-                d2 = (diff * diff).sum(1)
-                coef = 2.0 * b / ((0.001 + d2) * (a * np.power(d2, b) + 1.0))
-                grad = np.where((d2 > 0)[:, None], _clip(coef[:, None] * diff), 4.0) * alpha
-                grad[same] = 0.0
-                np.add.at(pos, rep_h, grad)
+                m = len(rep_h)
+                from_own = rng.random(m) < share_own if n_out else np.ones(m, dtype=bool)
+                pick = own_idx[rng.integers(0, len(own_idx), m)]
+                ox, oy = px[pick], py[pick]
+                if n_out:
+                    far = ~from_own
+                    chosen = rng.integers(0, n_out, int(far.sum()))
+                    ox[far], oy[far] = outside[chosen, 0], outside[chosen, 1]
+                dx, dy = px[rep_h] - ox, py[rep_h] - oy
+                d2 = dx * dx + dy * dy
+                coef = 2.0 * b / ((0.001 + d2) * (a * np.exp(b * np.log(np.maximum(d2, 1e-300))) + 1.0))
+                gx = np.where(d2 > 0, np.clip(coef * dx, -4.0, 4.0), 4.0) * alpha
+                gy = np.where(d2 > 0, np.clip(coef * dy, -4.0, 4.0), 4.0) * alpha
+                itself = from_own & (pick == rep_h)
+                gx[itself] = 0.0
+                gy[itself] = 0.0
+                px += np.bincount(rep_h, weights=gx, minlength=n_nodes)
+                py += np.bincount(rep_h, weights=gy, minlength=n_nodes)
+        pos = np.stack([px, py], axis=1)
         return pd.DataFrame({"id": own.astype(np.int64), "x": pos[own_idx, 0], "y": pos[own_idx, 1]})
     return run
 

@@ -9,6 +9,7 @@ from catalog_atlas.functions.geometry import tie_key
 from catalog_atlas.operators import kmeans
 from catalog_atlas.operators import text
 from catalog_atlas.plans.catalog_queries import catalog, mapped_catalog
+from catalog_atlas.session import checkpointed
 from catalog_atlas.sources import feed_pages as fp
 from catalog_atlas.sources import tables
 
@@ -57,7 +58,7 @@ def run_catalogs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_tfidf(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
-    films = run_catalogs(spark, tables_dir)
+    films = checkpointed(run_catalogs(spark, tables_dir))
     out = text.tfidf(films, tables.stop_words(spark, tables_dir), group_cols=("run_id",))
     out["catalog"] = films
     return out

@@ -131,24 +131,29 @@ def _uniform(seed: int, step) -> Column:
     return (F.pmod(h, F.lit(1 << 52)).cast("double") + 0.5) / float(1 << 52)
 
 
-def kmeans_plus_plus(points: DataFrame, k: int, seed: int = 42) -> list[Point]:
-    """k-means++ seeding: each new centre drawn with probability proportional to D².
+def kmeans_plus_plus(points: DataFrame, k: int, seed: int = 42) -> dict[int, list[Point]]:
+    """k-means++ seeding per group ``g``: each new centre drawn with probability ∝ D².
 
     Drawing is an exponential race keyed by a hash of the point's key, so one
-    aggregate per centre picks it and the choice does not depend on partitioning.
+    aggregate per step picks the next centre of every group at once and the choice
+    does not depend on partitioning. A group with fewer than ``k`` distinct points
+    gets one centre per distinct point.
     """
-    pts = checkpointed(points.select(F.lit(0).cast("long").alias("g"), F.col("key").alias("_key"), "x", "y"))
-    first = pts.agg(F.min_by(F.struct("x", "y"), F.struct(_uniform(seed, 0), F.col("_key")))).first()[0]
-    centres: list[Point] = [(first["x"], first["y"])]
-    for step in range(1, k):
+    pts = checkpointed(points.select(F.col("g").cast("long").alias("g"), F.col("key").alias("_key"), "x", "y"))
+    firsts = pts.groupBy("g").agg(
+        F.min_by(F.struct("x", "y"), F.struct(_uniform(seed, 0), F.col("_key"))).alias("_p")).collect()
+    centres: dict[int, list[Point]] = {r["g"]: [(r["_p"]["x"], r["_p"]["y"])] for r in firsts}
+    for _step in range(1, k):
         d = nearest_centroid(F.col("x"), F.col("y"), F.col("_cs"))["distance"]
         # The step number comes from the data (centres chosen so far), keeping the plan constant.
         race = -F.log(_uniform(seed, F.size("_cs"))) / (d * d)
-        pick = (_with_centres(pts, {0: centres}).withColumn("_d", d).where(F.col("_d") > 0)
-                .agg(F.min_by(F.struct("x", "y"), F.struct(race, F.col("_key")))).first()[0])
-        if pick is None:
+        picks = (_with_centres(pts, centres).withColumn("_d", d).where(F.col("_d") > 0)
+                 .groupBy("g").agg(F.min_by(F.struct("x", "y"), F.struct(race, F.col("_key"))).alias("_p"))
+                 .collect())
+        if not picks:
             break
-        centres.append((pick["x"], pick["y"]))
+        for r in picks:
+            centres[r["g"]].append((r["_p"]["x"], r["_p"]["y"]))
     return centres
 
 
@@ -160,6 +165,15 @@ def relabel_by_position(result: list[tuple[Point, int, float]]) -> list[tuple[Po
 def fit(points: DataFrame, k: int = 10, seed: int = 42, max_iter: int = 300
         ) -> list[tuple[Point, int, float]]:
     """Fit k clusters on ``(key, x, y)`` points; clusters numbered by centroid position."""
-    start = kmeans_plus_plus(points, k, seed)
-    result = lloyd(points.select(F.lit(0).cast("long").alias("g"), "x", "y"), {0: start}, max_iter)[0]
+    single = points.select(F.lit(0).cast("long").alias("g"), "key", "x", "y")
+    start = kmeans_plus_plus(single, k, seed)
+    result = lloyd(single, start, max_iter)[0]
     return relabel_by_position(result)
+
+
+def fit_by_group(points: DataFrame, k: int = 10, seed: int = 42, max_iter: int = 300
+                 ) -> dict[int, list[tuple[Point, int, float]]]:
+    """``fit`` separately for every group ``g`` of ``(g, key, x, y)`` points, in the same jobs."""
+    start = kmeans_plus_plus(points, k, seed)
+    result = lloyd(points, start, max_iter)
+    return {g: relabel_by_position(res) for g, res in result.items()}

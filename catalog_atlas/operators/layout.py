@@ -18,6 +18,7 @@ Spark partitions the data.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
@@ -72,6 +73,37 @@ def pca_layout(vectors: DataFrame, key: str = "id") -> DataFrame:
     return scale_to_range(raw, ["x", "y"])
 
 
+def pca_layout_by_group(vectors: DataFrame, group_cols: Sequence[str], key: str = "id") -> DataFrame:
+    """``pca_layout`` computed separately inside every group.
+
+    For groups whose size is bounded by construction, such as one fetch run's
+    catalog (a few pages of results): each group's vectors fit one numpy SVD.
+    """
+    g = list(group_cols)
+    schema = T.StructType([vectors.schema[c] for c in g] + [
+        T.StructField(key, T.LongType()), T.StructField("x", T.DoubleType()),
+        T.StructField("y", T.DoubleType())])
+
+    def project(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values(key)
+        mat = np.array(pdf["vector"].tolist(), dtype=float).reshape(len(pdf), -1)
+        xy = np.zeros((len(pdf), 2))
+        if mat.shape[1] and len(pdf) > 1:
+            centred = mat - mat.mean(0)
+            _, _, vt = np.linalg.svd(centred, full_matrices=False)
+            for j in range(min(2, vt.shape[0])):
+                axis = vt[j] * (-1.0 if vt[j][np.argmax(np.abs(vt[j]))] < 0 else 1.0)
+                col = centred @ axis
+                span = col.max() - col.min()
+                xy[:, j] = (col - col.min()) / span * SCALE if span > 0 else 0.0
+        out = pd.DataFrame({key: pdf[key].to_numpy(np.int64), "x": xy[:, 0], "y": xy[:, 1]})
+        for c in reversed(g):
+            out.insert(0, c, pdf[c].iloc[0])
+        return out
+
+    return vectors.select(*g, key, "vector").groupBy(*g).applyInPandas(project, schema)
+
+
 def fit_ab(min_dist: float = 0.1, spread: float = 1.0) -> tuple[float, float]:
     """Fit ``1 / (1 + a d^(2b))`` to the target curve of ``min_dist`` by Gauss-Newton."""
     d = np.linspace(0, spread * 3, 300)
@@ -92,7 +124,8 @@ def fit_ab(min_dist: float = 0.1, spread: float = 1.0) -> tuple[float, float]:
     return float(a), float(b)
 
 
-def _block_epochs(a: float, b: float, n_epochs: int, seed: int, negative_rate: int):
+def _block_epochs(a: float, b: float, n_epochs: int, seed: int, negative_rate: int,
+                  group_cols: Sequence[str] = ()):
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         e0, e1 = int(pdf["_e0"].iloc[0]), int(pdf["_e1"].iloc[0])
         block, rnd = int(pdf["_blk"].iloc[0]), int(pdf["_round"].iloc[0])
@@ -114,7 +147,8 @@ def _block_epochs(a: float, b: float, n_epochs: int, seed: int, negative_rate: i
         outside = sample[~sample["head"].isin(own)][["hx", "hy"]].to_numpy(float)
         n_total = max(int(pdf["_n"].iloc[0]), len(own))
         share_own = len(own) / n_total if len(outside) else 1.0
-        rng = np.random.default_rng([seed, rnd, block])
+        group_seed = [int(pdf[c].iloc[0]) for c in group_cols]
+        rng = np.random.default_rng([seed, rnd, block, *group_seed])
         n_nodes = len(nodes)
         px, py = pos[:, 0].copy(), pos[:, 1].copy()
         # An edge's k-th sample falls at epoch k * eps; start at the first one of this round.
@@ -161,57 +195,85 @@ def _block_epochs(a: float, b: float, n_epochs: int, seed: int, negative_rate: i
                 px += np.bincount(rep_h, weights=gx, minlength=n_nodes)
                 py += np.bincount(rep_h, weights=gy, minlength=n_nodes)
         pos = np.stack([px, py], axis=1)
-        return pd.DataFrame({"id": own.astype(np.int64), "x": pos[own_idx, 0], "y": pos[own_idx, 1]})
+        out = pd.DataFrame({"id": own.astype(np.int64), "x": pos[own_idx, 0], "y": pos[own_idx, 1]})
+        for c in reversed(list(group_cols)):
+            out.insert(0, c, pdf[c].iloc[0])
+        return out
     return run
 
 
 def umap_layout(init: DataFrame, graph: DataFrame, n_epochs: int | None = None,
                 min_dist: float = 0.1, spread: float = 1.0, seed: int = 42,
                 negative_rate: int = NEGATIVE_RATE, block_rows: int = BLOCK_ROWS,
-                rounds: int = ROUNDS, sample_size: int = NEGATIVE_SAMPLE) -> DataFrame:
-    """Optimise positions ``init (id, x, y)`` for the weighted graph ``(src, dst, weight)``."""
+                rounds: int = ROUNDS, sample_size: int = NEGATIVE_SAMPLE,
+                group_cols: Sequence[str] = ()) -> DataFrame:
+    """Optimise positions ``init (id, x, y)`` for the weighted graph ``(src, dst, weight)``.
+
+    With ``group_cols`` every group (for example a fetch run) is laid out on its own:
+    its edges, repulsion sample and statistics never mix with another group's.
+    """
+    g = list(group_cols)
     a, b = fit_ab(min_dist, spread)
-    positions = checkpointed(init.select("id", "x", "y"))
-    n = positions.count()
+    positions = checkpointed(init.select(*g, "id", "x", "y"))
+    sizes = positions.groupBy(*g).agg(F.count(F.lit(1)).alias("_n"))
+    largest = sizes.agg(F.max("_n")).first()[0] or 0
     if n_epochs is None:
-        n_epochs = 500 if n <= 10_000 else 200
-    n_blocks = max(1, math.ceil(n / block_rows))
+        n_epochs = 500 if largest <= 10_000 else 200
+    n_blocks = max(1, math.ceil(largest / block_rows))
     rounds = 1 if n_blocks == 1 else max(1, min(rounds, n_epochs))
-    max_w = graph.agg(F.max("weight")).first()[0]
-    if not max_w:
-        return positions
-    block_of = lambda c: F.pmod(F.xxhash64(c, F.lit(seed)), F.lit(n_blocks)).cast("int")
-    kept = graph.where(F.col("weight") >= F.lit(max_w / n_epochs))
-    both = kept.select(F.col("src").alias("head"), F.col("dst").alias("tail"), "weight").unionByName(
-        kept.select(F.col("dst").alias("head"), F.col("src").alias("tail"), "weight"))
-    edges = checkpointed(both.select("head", "tail", (F.lit(max_w) / F.col("weight")).alias("eps"),
+    weights = graph.groupBy(*g).agg(F.max("weight").alias("_maxw"))
+    if g:
+        stats = checkpointed(sizes.join(weights, g, "inner"))
+        if stats.isEmpty():
+            return positions
+    else:
+        max_w = weights.first()["_maxw"]
+        if not max_w:
+            return positions
+        stats = positions.sparkSession.createDataFrame([(largest, float(max_w))], "_n long, _maxw double")
+    block_of = lambda c: F.pmod(F.xxhash64(*[F.col(x) for x in g], c, F.lit(seed)),
+                                F.lit(n_blocks)).cast("int")
+    kept = _with_stats(graph, stats, g).where(F.col("weight") >= F.col("_maxw") / F.lit(n_epochs))
+    both = kept.select(*g, F.col("src").alias("head"), F.col("dst").alias("tail"), "weight", "_maxw").unionByName(
+        kept.select(*g, F.col("dst").alias("head"), F.col("src").alias("tail"), "weight", "_maxw"))
+    edges = checkpointed(both.select(*g, "head", "tail", (F.col("_maxw") / F.col("weight")).alias("eps"),
                                      block_of(F.col("head")).alias("_blk"),
                                      block_of(F.col("tail")).alias("_tblk")))
-    schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("x", T.DoubleType()),
-                           T.StructField("y", T.DoubleType())])
-    kernel = _block_epochs(a, b, n_epochs, seed, negative_rate)
+    schema = T.StructType([positions.schema[c] for c in g] + [
+        T.StructField("id", T.LongType()), T.StructField("x", T.DoubleType()),
+        T.StructField("y", T.DoubleType())])
+    kernel = _block_epochs(a, b, n_epochs, seed, negative_rate, g)
     for rnd in range(rounds):
         e0, e1 = rnd * n_epochs // rounds, (rnd + 1) * n_epochs // rounds
         p = positions
-        with_pos = (edges.join(p.select(F.col("id").alias("head"), F.col("x").alias("hx"), F.col("y").alias("hy")), "head")
-                    .join(p.select(F.col("id").alias("tail"), F.col("x").alias("tx"), F.col("y").alias("ty")), "tail")
-                    .select("head", "tail", "eps", "hx", "hy", "tx", "ty", "_blk",
+        with_pos = (edges.join(p.select(*g, F.col("id").alias("head"), F.col("x").alias("hx"), F.col("y").alias("hy")), [*g, "head"])
+                    .join(p.select(*g, F.col("id").alias("tail"), F.col("x").alias("tx"), F.col("y").alias("ty")), [*g, "tail"])
+                    .select(*g, "head", "tail", "eps", "hx", "hy", "tx", "ty", "_blk",
                             F.lit(True).alias("head_in_block"),
                             (F.col("_tblk") == F.col("_blk")).alias("tail_in_block"),
                             F.lit(0).alias("_kind")))
-        frac = min(1.0, sample_size / max(n, 1))
-        pick = F.pmod(F.xxhash64(F.col("id"), F.lit(seed), F.lit(rnd)), F.lit(1 << 30)) < F.lit(int(frac * (1 << 30)))
-        # The repulsion sample has a fixed size; every block receives its own copy.
+        # A fixed-size repulsion sample per group; every block of the group gets a copy.
+        share = F.least(F.lit(1.0), F.lit(float(sample_size)) / F.col("_n"))
+        pick = (F.pmod(F.xxhash64(F.col("id"), F.lit(seed), F.lit(rnd)), F.lit(1 << 30)).cast("double")
+                < share * float(1 << 30))
         every_block = F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))).alias("_blk")
-        sample = (p.where(pick).select("*", every_block)
-                  .select(F.col("id").alias("head"), F.col("id").alias("tail"), F.lit(1.0).alias("eps"),
+        sample = (_with_stats(p, stats, g).where(pick).select("*", every_block)
+                  .select(*g, F.col("id").alias("head"), F.col("id").alias("tail"), F.lit(1.0).alias("eps"),
                           F.col("x").alias("hx"), F.col("y").alias("hy"), F.col("x").alias("tx"),
                           F.col("y").alias("ty"), "_blk", F.lit(False).alias("head_in_block"),
                           F.lit(False).alias("tail_in_block"), F.lit(1).alias("_kind")))
-        batch = with_pos.unionByName(sample).withColumn("_n", F.lit(n)).withColumn("_e0", F.lit(e0)).withColumn(
-            "_e1", F.lit(e1)).withColumn("_round", F.lit(rnd))
-        moved = batch.groupBy("_blk").applyInPandas(kernel, schema)
+        batch = _with_stats(with_pos.unionByName(sample), stats.select(*g, "_n"), g).withColumn(
+            "_e0", F.lit(e0)).withColumn("_e1", F.lit(e1)).withColumn("_round", F.lit(rnd))
+        moved = batch.groupBy(*g, "_blk").applyInPandas(kernel, schema)
         positions = checkpointed(
-            p.join(moved.select("id", F.col("x").alias("_nx"), F.col("y").alias("_ny")), "id", "left")
-            .select("id", F.coalesce("_nx", "x").alias("x"), F.coalesce("_ny", "y").alias("y")))
+            p.join(moved.select(*g, "id", F.col("x").alias("_nx"), F.col("y").alias("_ny")), [*g, "id"], "left")
+            .select(*g, "id", F.coalesce("_nx", "x").alias("x"), F.coalesce("_ny", "y").alias("y")))
     return positions
+
+
+def _with_stats(df: DataFrame, stats: DataFrame, group_cols: list[str]) -> DataFrame:
+    """Attach per-group statistics; without groups the single row becomes literals."""
+    if group_cols:
+        return df.join(stats, group_cols)
+    row = stats.first()
+    return df.select("*", *[F.lit(row[c]).alias(c) for c in stats.columns])

@@ -15,6 +15,7 @@ so equal distances resolve as a first-match scan would.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -52,7 +53,8 @@ def _start_width(candidates: DataFrame, x0: float, y0: float, span_x: float, spa
 
 
 def nearest_on_plane(seeds: DataFrame, candidates: DataFrame, k: int,
-                     exclude: Column | None = None, per_cell: float = 8.0) -> DataFrame:
+                     exclude: Column | None = None, per_cell: float = 8.0,
+                     group_cols: Sequence[str] = ()) -> DataFrame:
     """Top ``k`` candidates per seed by Euclidean distance on the plane.
 
     ``seeds`` needs ``s_key``, ``s_x``, ``s_y`` (more ``s_*`` columns may feed
@@ -60,8 +62,10 @@ def nearest_on_plane(seeds: DataFrame, candidates: DataFrame, k: int,
     the tie-break after the rounded distance. ``exclude`` drops (seed, candidate)
     pairs and may use any ``s_*`` and ``c_*`` column. Returns every ``s_*`` and
     ``c_*`` column plus ``distance`` and ``rank`` (1..k); seeds without any eligible
-    candidate have no rows.
+    candidate have no rows. With ``group_cols`` (present in both inputs) seeds only
+    meet candidates of their own group, and ``s_key`` need only be unique per group.
     """
+    g = list(group_cols)
     c_bounds = _bounds(candidates, "c_x", "c_y")
     s_bounds = _bounds(seeds, "s_x", "s_y")
     if c_bounds[4] == 0 or s_bounds[4] == 0:
@@ -88,12 +92,12 @@ def nearest_on_plane(seeds: DataFrame, candidates: DataFrame, k: int,
         )
         cand_cells = candidates.withColumn("gx", _cell(F.col("c_x"), x0, width)).withColumn(
             "gy", _cell(F.col("c_y"), y0, width))
-        pairs = seed_cells.join(cand_cells, ["gx", "gy"]).drop("gx", "gy")
+        pairs = seed_cells.join(cand_cells, [*g, "gx", "gy"]).drop("gx", "gy")
         if exclude is not None:
             pairs = pairs.where(~F.coalesce(exclude, F.lit(False)))
         pairs = pairs.withColumn("distance", euclidean_distance(
             F.col("s_x"), F.col("s_y"), F.col("c_x"), F.col("c_y")))
-        by_seed = Window.partitionBy("s_key")
+        by_seed = Window.partitionBy(*g, "s_key")
         ranked = pairs.withColumn(
             "rank", F.row_number().over(by_seed.orderBy(tie_key(F.col("distance")), F.col("c_order")))
         ).where(F.col("rank") <= k)
@@ -107,7 +111,7 @@ def nearest_on_plane(seeds: DataFrame, candidates: DataFrame, k: int,
         found.append(level)
         if last:
             break
-        pending = checkpointed(pending.join(level.select("s_key").distinct(), "s_key", "left_anti"))
+        pending = checkpointed(pending.join(level.select(*g, "s_key").distinct(), [*g, "s_key"], "left_anti"))
         if pending.isEmpty():
             break
         width *= 4.0

@@ -22,27 +22,30 @@ STATE_VALUES = [
     "published_at",
 ]
 STATE_COLUMNS = STATE_KEY + STATE_VALUES
+# The fields the catalog and the feeds read; carrying only these shrinks scan and shuffle.
+CATALOG_VALUES = ["version_id", "title", "overview", "release_date", "vote_average",
+                  "vote_count", "published_at"]
 
 
-def normalise_versions(versions: DataFrame) -> DataFrame:
+def normalise_versions(versions: DataFrame, values: list[str] = STATE_VALUES) -> DataFrame:
     """Versions with a canonical locale; rows without a locale are skipped."""
     return versions.where(F.col("language").isNotNull()).select(
-        "id", canonical_locale(F.col("language")).alias("language"), *STATE_VALUES
+        "id", canonical_locale(F.col("language")).alias("language"), *values
     )
 
 
-def latest_versions(versions: DataFrame) -> DataFrame:
+def latest_versions(versions: DataFrame, values: list[str] = STATE_VALUES) -> DataFrame:
     """Reduce normalised versions (or states) to the newest one per film and locale."""
     winner = F.max_by(
-        F.struct(*[F.col(c) for c in STATE_VALUES]),
+        F.struct(*[F.col(c) for c in values]),
         F.struct(F.col("published_at"), F.col("version_id")),
     )
     return versions.groupBy(*STATE_KEY).agg(winner.alias("_w")).select(*STATE_KEY, "_w.*")
 
 
-def current_state(versions: DataFrame) -> DataFrame:
-    """State built from raw ``film_versions`` rows."""
-    return latest_versions(normalise_versions(versions))
+def current_state(versions: DataFrame, values: list[str] = STATE_VALUES) -> DataFrame:
+    """State built from raw ``film_versions`` rows, carrying the ``values`` columns."""
+    return latest_versions(normalise_versions(versions, values), values)
 
 
 def merge_state(state: DataFrame | None, versions: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from catalog_atlas.operators import catalog as cat
-from catalog_atlas.operators.film_state import current_state, merge_state
+from catalog_atlas.operators.film_state import CATALOG_VALUES, current_state, merge_state
 from catalog_atlas.plans.sql_common import CATALOG_CTE, FILM_STATE_CTE, PARSED_DATE
 from catalog_atlas.session import job_dir, materialize
 from catalog_atlas.sources import table_store, tables
@@ -15,14 +15,14 @@ SCATTER_COLUMNS = ["id", "x", "y", "cluster", "category", "title", "release_date
 
 
 def film_state(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Current state computed from all film versions (lazy, nothing written)."""
-    return current_state(tables.film_versions(spark, tables_dir))
+    """Current state of the catalog fields, computed from all film versions (lazy)."""
+    return current_state(tables.film_versions(spark, tables_dir), CATALOG_VALUES)
 
 
 def catalog(spark: SparkSession, tables_dir: str, language: str | None = cat.DEFAULT_LOCALE) -> DataFrame:
     """The uncapped catalog, with the data's current year as the recent feed's year."""
     versions = tables.film_versions(spark, tables_dir)
-    return cat.catalog_from_state(current_state(versions), language=language,
+    return cat.catalog_from_state(current_state(versions, CATALOG_VALUES), language=language,
                                   year=cat.data_year(versions))
 
 
@@ -98,7 +98,7 @@ ORDER BY vote_average DESC NULLS LAST, id LIMIT 100
 
 def recent_feed_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     versions = tables.film_versions(spark, tables_dir)
-    return cat.recent_feed(current_state(versions), year=cat.data_year(versions))
+    return cat.recent_feed(current_state(versions, CATALOG_VALUES), year=cat.data_year(versions))
 
 
 RECENT_FEED_SQL = f"""

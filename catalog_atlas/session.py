@@ -15,6 +15,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 PACKAGE_FOLDER = "catalog_atlas"
+# Version of the layout of stored outputs and stream checkpoints. Raise it when a
+# stored format changes, so resumable jobs never pick up files of an older layout.
+STORAGE_LAYOUT = "layout-1"
 
 
 def ship_with_tasks(module_name: str) -> None:
@@ -58,7 +61,7 @@ def dataset_tag(tables_dir: str) -> str:
 
 def job_dir(spark: SparkSession, tables_dir: str, job: str) -> str:
     """Stable output folder of one job over one input folder; reruns find it again."""
-    return f"{checkpoint_root(spark)}/{PACKAGE_FOLDER}/{dataset_tag(tables_dir)}/{job}"
+    return f"{checkpoint_root(spark)}/{PACKAGE_FOLDER}/{STORAGE_LAYOUT}/{dataset_tag(tables_dir)}/{job}"
 
 
 def scratch_dir(spark: SparkSession, label: str) -> str:

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from catalog_atlas.functions.cleaning import fill_overview, parse_release_date
+from catalog_atlas.operators.catalog import dedup_keep_first
 
 POPULAR_ENDPOINT = "discover/movie"
 RECENT_ENDPOINT = "movie/popular"
@@ -119,8 +120,7 @@ def catalog_from_records(records: DataFrame, pages: int = 5) -> DataFrame:
                           & F.col("endpoint").isin(POPULAR_ENDPOINT, RECENT_ENDPOINT))
             .withColumn("_src", src).repartition("run_id"))
     order = [F.col("_src"), F.col("page"), F.col("position")]
-    first = rows.withColumn("_n", F.row_number().over(
-        Window.partitionBy("run_id", "id").orderBy(*order))).where("_n = 1")
+    first = dedup_keep_first(rows, "id", order, group_cols=("run_id",))
     placed = first.withColumn("pos", (F.row_number().over(
         Window.partitionBy("run_id").orderBy(*order)) - 1).cast("int"))
     return placed.select(

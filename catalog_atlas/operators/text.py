@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 from catalog_atlas.functions.text import drop_words, tokenize
 
 MAX_FEATURES = 500
-MAX_LISTED_STOP_WORDS = 100_000
+# Above this many words a linear in-plan lookup per token gets slow; an anti-join takes over.
+MAX_LISTED_STOP_WORDS = 1_000
 
 
 def overview_tokens(films: DataFrame, stop_words: DataFrame, key: str = "id",

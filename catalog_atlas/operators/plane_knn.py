@@ -66,6 +66,9 @@ def nearest_on_plane(seeds: DataFrame, candidates: DataFrame, k: int,
     meet candidates of their own group, and ``s_key`` need only be unique per group.
     """
     g = list(group_cols)
+    # Both sides are read by several passes below (bounds, density, every level).
+    seeds = checkpointed(seeds)
+    candidates = checkpointed(candidates)
     c_bounds = _bounds(candidates, "c_x", "c_y")
     s_bounds = _bounds(seeds, "s_x", "s_y")
     if c_bounds[4] == 0 or s_bounds[4] == 0:

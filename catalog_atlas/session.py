@@ -76,6 +76,9 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
-    """Reliable checkpoint in the shared folder (never a machine-local one)."""
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Cut the lineage at a parquet table written once in the shared checkpoint folder.
+
+    A single pass: unlike an eager RDD checkpoint of an uncached plan, the rows are
+    computed once, and a lost executor re-reads the files instead of recomputing.
+    """
+    return materialize(df, scratch_dir(df.sparkSession, "checkpoint"))

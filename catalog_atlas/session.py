@@ -45,12 +45,6 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make ``DataFrame.checkpoint`` use the configured shared folder."""
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
-
-
 def dataset_tag(tables_dir: str) -> str:
     """Short stable name for an input folder, so outputs of different inputs never mix."""
     norm = os.path.abspath(tables_dir) if "://" not in tables_dir else tables_dir

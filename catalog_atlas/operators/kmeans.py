@@ -8,20 +8,23 @@ same compiled plan. One iteration is a single aggregate over the points whose
 result has one row per centroid. Sums of coordinates are taken in decimal,
 which is exact, so the centroids do not depend on how the points are partitioned.
 
-Several independent runs (for example one per k, or one per fetch run) go through
-the same iterations side by side: each point carries its group key ``g`` and picks
-from its group's centroids.
+Several settings (one per k) go through the same iterations side by side: each point
+carries its group key ``g`` and picks from its group's centroids. Many small groups,
+such as fetch runs, are each clustered whole in the task that holds them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from catalog_atlas.functions.geometry import euclidean_distance, tie_key
-from catalog_atlas.session import checkpointed
+from catalog_atlas.session import checkpointed, ship_with_tasks
 
 Point = tuple[float, float]
 FIXED_CENTROIDS: list[Point] = [
@@ -29,7 +32,6 @@ FIXED_CENTROIDS: list[Point] = [
     (1.0, 1.0), (1.0, 5.0), (1.0, 9.0), (5.0, 1.0), (5.0, 5.0), (5.0, 9.0),
     (9.0, 1.0), (9.0, 5.0), (9.0, 9.0), (3.0, 3.0),
 ]
-MAX_CENTROIDS_IN_PLAN = 100_000
 _EXACT = "decimal(38,18)"
 
 
@@ -53,10 +55,7 @@ _CENTRES = "g long, _cs array<struct<c: int, cx: double, cy: double>>"
 
 
 def _with_centres(points: DataFrame, centres: Mapping[object, Sequence[Point]]) -> DataFrame:
-    """Attach each point's group centroids from a broadcast table (bounded by the check below)."""
-    total = sum(len(v) for v in centres.values())
-    if total > MAX_CENTROIDS_IN_PLAN:
-        raise ValueError(f"{total} centroids exceed the {MAX_CENTROIDS_IN_PLAN} broadcast to tasks")
+    """Attach each point's group centroids; groups are the few settings compared side by side."""
     rows = [(int(g), [(i, float(x), float(y)) for i, (x, y) in enumerate(pts)])
             for g, pts in centres.items()]
     table = points.sparkSession.createDataFrame(rows, _CENTRES)
@@ -171,9 +170,35 @@ def fit(points: DataFrame, k: int = 10, seed: int = 42, max_iter: int = 300
     return relabel_by_position(result)
 
 
-def fit_by_group(points: DataFrame, k: int = 10, seed: int = 42, max_iter: int = 300
-                 ) -> dict[int, list[tuple[Point, int, float]]]:
-    """``fit`` separately for every group ``g`` of ``(g, key, x, y)`` points, in the same jobs."""
-    start = kmeans_plus_plus(points, k, seed)
-    result = lloyd(points, start, max_iter)
-    return {g: relabel_by_position(res) for g, res in result.items()}
+def _cluster_group(xy: np.ndarray, k: int, seed: int) -> np.ndarray:
+    """Cluster numbers of one group's points: k-means++ start, then Lloyd rounds until nothing moves."""
+    rng = np.random.default_rng(seed)
+    centres = xy[rng.integers(len(xy))][None, :]
+    while len(centres) < k:
+        nearest = np.square(xy[:, None, :] - centres[None, :, :]).sum(-1).min(1)
+        if nearest.sum() == 0:  # fewer distinct points than clusters
+            break
+        centres = np.vstack([centres, xy[rng.choice(len(xy), p=nearest / nearest.sum())]])
+    for _ in range(300):
+        labels = np.square(xy[:, None, :] - centres[None, :, :]).sum(-1).argmin(1)
+        moved = np.array([xy[labels == c].mean(0) if (labels == c).any() else centres[c] for c in range(len(centres))])
+        if np.allclose(moved, centres, rtol=1e-12, atol=0):
+            break
+        centres = moved
+    order = np.lexsort((centres[:, 1], centres[:, 0]))
+    return np.argsort(order)[np.square(xy[:, None, :] - centres[None, :, :]).sum(-1).argmin(1)]
+
+
+def cluster_by_group(points: DataFrame, group: str, key: str, k: int = 10, seed: int = 42) -> DataFrame:
+    """``points`` with a ``cluster`` from k-means within each group, numbered by centroid position.
+
+    For any number of groups whose size is bounded, such as the catalogs of fetch runs.
+    """
+    ship_with_tasks(__name__)
+
+    def fit_one(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values(key)
+        return rows.assign(cluster=_cluster_group(rows[["x", "y"]].to_numpy(float), k, seed).astype("int32"))
+
+    kept = points.select(group, key, "x", "y")
+    return kept.groupBy(group).applyInPandas(fit_one, T.StructType([*kept.schema, T.StructField("cluster", T.IntegerType())]))

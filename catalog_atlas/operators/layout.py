@@ -10,7 +10,14 @@ films by a hash of the id. In each round every block receives its films' edges w
 the current positions of both ends and a fixed-size random sample of all positions
 for repulsion, runs that round's epochs in numpy inside ``applyInPandas`` while
 films of other blocks stay still, and returns new positions. Positions are
-checkpointed after every round. Rows are sorted inside each block and all random
+checkpointed after every round. Blocks, epochs and rounds follow one rule at every
+size; a catalog that fits one block needs one round, as nothing in it stands still.
+
+Films that start at the same point, as those with equal vectors do, are one point
+throughout: they stay each other's nearest films. A point moves by the mean of the
+pulls on it, not by their sum, so that the films every other film links to don't
+overshoot. Start positions and weights are rounded first, which removes the traces
+that the order of floating-point sums leaves in them. Rows are sorted inside each block and all random
 draws are seeded from (seed, round, block), so the result does not depend on how
 Spark partitions the data.
 """
@@ -32,7 +39,9 @@ from catalog_atlas.session import checkpointed, ship_with_tasks
 
 ship_with_tasks(__name__)
 
-BLOCK_ROWS = 20_000
+BLOCK_ROWS = 5_000
+EPOCHS = 500
+START_DECIMALS, WEIGHT_DECIMALS = 6, 9
 NEGATIVE_SAMPLE = 4_096
 NEGATIVE_RATE = 5
 ROUNDS = 10
@@ -169,11 +178,12 @@ def _block_epochs(a: float, b: float, n_epochs: int, seed: int, negative_rate: i
             coef = np.where(d2 > 0, -2.0 * a * b * pb / safe / (a * pb + 1.0), 0.0)
             gx = np.clip(coef * dx, -4.0, 4.0) * alpha
             gy = np.clip(coef * dy, -4.0, 4.0) * alpha
-            px += np.bincount(h, weights=gx, minlength=n_nodes)
-            py += np.bincount(h, weights=gy, minlength=n_nodes)
             moving = tail_moves[due]
-            px -= np.bincount(t[moving], weights=gx[moving], minlength=n_nodes)
-            py -= np.bincount(t[moving], weights=gy[moving], minlength=n_nodes)
+            mx = (np.bincount(h, weights=gx, minlength=n_nodes)
+                  - np.bincount(t[moving], weights=gx[moving], minlength=n_nodes))
+            my = (np.bincount(h, weights=gy, minlength=n_nodes)
+                  - np.bincount(t[moving], weights=gy[moving], minlength=n_nodes))
+            pulls = np.bincount(h, minlength=n_nodes) + np.bincount(t[moving], minlength=n_nodes)
             if len(own_idx):
                 rep_h = np.repeat(h, negative_rate)
                 m = len(rep_h)
@@ -192,8 +202,10 @@ def _block_epochs(a: float, b: float, n_epochs: int, seed: int, negative_rate: i
                 itself = from_own & (pick == rep_h)
                 gx[itself] = 0.0
                 gy[itself] = 0.0
-                px += np.bincount(rep_h, weights=gx, minlength=n_nodes)
-                py += np.bincount(rep_h, weights=gy, minlength=n_nodes)
+                mx += np.bincount(rep_h, weights=gx, minlength=n_nodes)
+                my += np.bincount(rep_h, weights=gy, minlength=n_nodes)
+            px += mx / np.maximum(pulls, 1)
+            py += my / np.maximum(pulls, 1)
         pos = np.stack([px, py], axis=1)
         out = pd.DataFrame({"id": own.astype(np.int64), "x": pos[own_idx, 0], "y": pos[own_idx, 1]})
         for c in reversed(list(group_cols)):
@@ -202,7 +214,7 @@ def _block_epochs(a: float, b: float, n_epochs: int, seed: int, negative_rate: i
     return run
 
 
-def umap_layout(init: DataFrame, graph: DataFrame, n_epochs: int | None = None,
+def umap_layout(init: DataFrame, graph: DataFrame, n_epochs: int = EPOCHS,
                 min_dist: float = 0.1, spread: float = 1.0, seed: int = 42,
                 negative_rate: int = NEGATIVE_RATE, block_rows: int = BLOCK_ROWS,
                 rounds: int = ROUNDS, sample_size: int = NEGATIVE_SAMPLE,
@@ -214,22 +226,24 @@ def umap_layout(init: DataFrame, graph: DataFrame, n_epochs: int | None = None,
     """
     g = list(group_cols)
     a, b = fit_ab(min_dist, spread)
-    positions = checkpointed(init.select(*g, "id", "x", "y"))
+    start = init.select(*g, "id", *[F.round(c, START_DECIMALS).alias(c) for c in ("x", "y")])
+    leads = start.groupBy(*g, "x", "y").agg(F.min("id").alias("_lead"))
+    films = checkpointed(start.join(leads, [*g, "x", "y"]))
+    positions = checkpointed(films.where(F.col("id") == F.col("_lead")).select(*g, "id", "x", "y"))
+    graph = _between_points(graph, films, g)
     sizes = positions.groupBy(*g).agg(F.count(F.lit(1)).alias("_n"))
     largest = sizes.agg(F.max("_n")).first()[0] or 0
-    if n_epochs is None:
-        n_epochs = 500 if largest <= 10_000 else 200
     n_blocks = max(1, math.ceil(largest / block_rows))
     rounds = 1 if n_blocks == 1 else max(1, min(rounds, n_epochs))
     weights = graph.groupBy(*g).agg(F.max("weight").alias("_maxw"))
     if g:
         stats = checkpointed(sizes.join(weights, g, "inner"))
         if stats.isEmpty():
-            return positions
+            return films.select(*g, "id", "x", "y")
     else:
         max_w = weights.first()["_maxw"]
         if not max_w:
-            return positions
+            return films.select(*g, "id", "x", "y")
         stats = positions.sparkSession.createDataFrame([(largest, float(max_w))], "_n long, _maxw double")
     block_of = lambda c: F.pmod(F.xxhash64(*[F.col(x) for x in g], c, F.lit(seed)),
                                 F.lit(n_blocks)).cast("int")
@@ -268,7 +282,19 @@ def umap_layout(init: DataFrame, graph: DataFrame, n_epochs: int | None = None,
         positions = checkpointed(
             p.join(moved.select(*g, "id", F.col("x").alias("_nx"), F.col("y").alias("_ny")), [*g, "id"], "left")
             .select(*g, "id", F.coalesce("_nx", "x").alias("x"), F.coalesce("_ny", "y").alias("y")))
-    return positions
+    return films.select(*g, "id", "_lead").join(positions.withColumnRenamed("id", "_lead"), [*g, "_lead"]).select(
+        *g, "id", "x", "y")
+
+
+def _between_points(graph: DataFrame, films: DataFrame, group_cols: list[str]) -> DataFrame:
+    """The graph between the points that films start at: the largest weight between any of their films."""
+    lead = films.select(*group_cols, "id", "_lead")
+    ends = (graph.join(lead.select(*group_cols, F.col("id").alias("src"), F.col("_lead").alias("_s")), [*group_cols, "src"])
+            .join(lead.select(*group_cols, F.col("id").alias("dst"), F.col("_lead").alias("_t")), [*group_cols, "dst"]))
+    merged = ends.where(F.col("_s") != F.col("_t")).groupBy(
+        *group_cols, F.least("_s", "_t").alias("src"), F.greatest("_s", "_t").alias("dst")).agg(
+        F.round(F.max("weight"), WEIGHT_DECIMALS).alias("weight"))
+    return checkpointed(merged.where("weight > 0"))
 
 
 def _with_stats(df: DataFrame, stats: DataFrame, group_cols: list[str]) -> DataFrame:

@@ -109,7 +109,9 @@ def dense_vectors(films: DataFrame, weights: DataFrame, vocab: DataFrame, key: s
     sparse = indexed.groupBy(*keep).agg(
         F.map_from_entries(F.collect_list(F.struct("index", "weight"))).alias("_m"))
     sizes = vocab.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_v"))
-    rows = _join_small(films.select(*keep).join(sparse, keep, "left"), sizes, group_cols)
+    rows = films.select(*keep).join(sparse, keep, "left")
+    # A group without any vocabulary keeps its films, with vectors of width 0.
+    rows = rows.join(sizes, list(group_cols), "left") if group_cols else _join_small(rows, sizes, group_cols)
     width = F.coalesce(F.col("_v"), F.lit(0))
     vector = F.when(width > 0, F.transform(
         F.sequence(F.lit(0), (width - 1).cast("int")),

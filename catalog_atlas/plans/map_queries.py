@@ -17,7 +17,6 @@ from catalog_atlas.plans.text_queries import catalog_tfidf, run_tfidf
 from catalog_atlas.session import checkpointed, job_dir, materialize
 from catalog_atlas.sources import tables
 
-EXACT_LIMIT = 50_000
 CLUSTERS = 10
 SEED = 42
 
@@ -27,11 +26,9 @@ def catalog_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return checkpointed(text.dense_vectors(t["catalog"], t["weights"], t["vocabulary"]))
 
 
-def neighbour_graph(vectors: DataFrame, n: int | None = None) -> DataFrame:
-    """Exact graph for catalogs up to ``EXACT_LIMIT`` films, approximate above."""
-    n = vectors.count() if n is None else n
-    graph = exact_knn(vectors) if n <= EXACT_LIMIT else approximate_knn(vectors)
-    return checkpointed(graph)
+def neighbour_graph(vectors: DataFrame, approximate: bool = False) -> DataFrame:
+    """The exact neighbour graph, or the approximate one where the caller accepts its recall."""
+    return checkpointed(approximate_knn(vectors) if approximate else exact_knn(vectors))
 
 
 def knn_graph_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -57,9 +54,9 @@ def pca_layout_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pca_layout(catalog_vectors(spark, tables_dir))
 
 
-def learned_layout(vectors: DataFrame, seed: int = SEED) -> DataFrame:
+def learned_layout(vectors: DataFrame, seed: int = SEED, approximate: bool = False) -> DataFrame:
     """UMAP-style positions for the vectors: graph, PCA start, optimisation."""
-    graph = fuzzy_graph(neighbour_graph(vectors), N_NEIGHBORS)
+    graph = fuzzy_graph(neighbour_graph(vectors, approximate), N_NEIGHBORS)
     return umap_layout(pca_layout(vectors), checkpointed(graph), min_dist=0.1, seed=seed)
 
 

@@ -76,7 +76,8 @@ def catalog_from_pages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     catalogs = fp.catalog_from_records(records)
     path = job_dir(spark, tables_dir, "run_catalogs")
     catalogs.write.mode("overwrite").partitionBy("run_id").parquet(path)
-    return spark.read.parquet(path).select(*catalogs.columns)
+    # Types of folder names would otherwise be guessed from their values.
+    return spark.read.schema(catalogs.schema).parquet(path).select(*catalogs.columns)
 
 
 CATALOG_FROM_PAGES_SQL = f"""

@@ -7,9 +7,10 @@ jobs and shuffles but never each other's vocabulary, neighbours, map or clusters
 A run's catalog is bounded by the pages it fetched, which is what lets the per-run
 PCA start fit one numpy SVD per run.
 
-Lookups: every distinct requested title whose locale is the run's locale and which
-the run's catalog carries is answered on that run's map. Titles a run does not carry
-are not repeated per run; ``unmatched_title_requests`` reports titles no catalog has.
+Lookups: every distinct requested title is answered on the map of each run of its locale
+that carries it; requests without a locale are asked of all runs. A title that none of
+these runs carries gives one row without a run, with status ``not_found``. It isn't
+repeated for every run, as runs times unknown titles would grow with their product.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from catalog_atlas.functions.cleaning import canonical_locale
-from catalog_atlas.functions.messages import FOUND, NO_CANDIDATE
+from catalog_atlas.functions.messages import FOUND, NO_CANDIDATE, NOT_FOUND
 from catalog_atlas.operators import kmeans, text
 from catalog_atlas.operators.fuzzy import fuzzy_graph
 from catalog_atlas.operators.layout import pca_layout_by_group, umap_layout
@@ -44,39 +45,38 @@ def map_runs(catalogs: DataFrame, stop_words: DataFrame, seed: int = SEED) -> Da
                                      group_cols=RUN))
     start = pca_layout_by_group(vectors, RUN)
     points = checkpointed(umap_layout(start, graph, min_dist=0.1, seed=seed, group_cols=RUN))
-    fitted = kmeans.fit_by_group(points.select(F.col("run_id").alias("g"), F.col("id").alias("key"), "x", "y"),
-                                 k=CLUSTERS, seed=seed)
-    rows = [(int(run), [(i, float(p[0]), float(p[1])) for i, (p, _n, _c) in enumerate(res)])
-            for run, res in fitted.items()]
-    centres = films.sparkSession.createDataFrame(
-        rows, "run_id long, _cs array<struct<c: int, cx: double, cy: double>>")
-    assigned = points.join(centres, "run_id").select(
-        "run_id", "id", "x", "y",
-        kmeans.nearest_centroid(F.col("x"), F.col("y"), F.col("_cs"))["cluster"].cast("int").alias("cluster"))
+    assigned = kmeans.cluster_by_group(points, "run_id", "id", k=CLUSTERS, seed=seed)
     return films.join(assigned, ["run_id", "id"])
 
 
 def answer_runs(mapped: DataFrame, requests: DataFrame, pages: DataFrame) -> DataFrame:
-    """Closest recent film of every run for the titles of its locale it carries."""
+    """Closest recent film for every requested title, by run; titles that no run carries are ``not_found``."""
     run_locale = pages.groupBy("run_id").agg(F.min(canonical_locale(F.col("language"))).alias("_loc"))
     asked = (distinct_requests(requests).where(F.col("title").isNotNull())
              .groupBy(canonical_locale(F.col("language")).alias("_loc"), "title")
              .agg(F.count("request_id").alias("n_requests")))
     firsts = mapped.where(F.col("title").isNotNull()).groupBy("run_id", "title").agg(
         F.min_by(F.struct("x", "y"), "pos").alias("_s"))
-    seeds = (firsts.join(run_locale, "run_id").join(asked, ["_loc", "title"])
-             .select("run_id", "title", "n_requests", F.col("_s.x").alias("sx"), F.col("_s.y").alias("sy")))
+    carried = firsts.join(run_locale, "run_id").withColumnRenamed("_loc", "_run_loc")
+    seeds = checkpointed(carried.join(asked, "title").where(F.col("_loc").isNull() | (F.col("_loc") == F.col("_run_loc")))
+                         .groupBy("run_id", "title").agg(F.sum("n_requests").alias("n_requests"), F.first("_s").alias("_s"))
+                         .select("run_id", "title", "n_requests", F.col("_s.x").alias("sx"), F.col("_s.y").alias("sy")))
+    reached = carried.select("title", F.explode(F.array("_run_loc", F.lit(None))).alias("_loc")).distinct()
+    unknown = asked.alias("a").join(reached.alias("r"), (F.col("a.title") == F.col("r.title"))
+                                    & F.col("a._loc").eqNullSafe(F.col("r._loc")), "left_anti")
+    not_found = unknown.groupBy(F.col("title").alias("input_title")).agg(F.sum("n_requests").alias("n_requests"))
     plane_seeds = seeds.select("run_id", F.col("title").alias("s_key"), F.col("title").alias("s_title"),
                                F.col("sx").alias("s_x"), F.col("sy").alias("s_y"))
     best = nearest_on_plane(plane_seeds, _pool(mapped), k=1, exclude=F.col("c_title") == F.col("s_title"),
                             group_cols=RUN)
     joined = seeds.join(best.select("run_id", F.col("s_key").alias("title"), "c_key", "c_title",
                                     "distance", "c_cluster"), ["run_id", "title"], "left")
-    return joined.select(
+    answered = joined.select(
         "run_id", F.col("title").alias("input_title"), "n_requests",
         F.when(F.col("c_key").isNull(), F.lit(NO_CANDIDATE)).otherwise(F.lit(FOUND)).alias("status"),
         F.col("c_key").alias("id"), F.col("c_title").alias("title"), "distance",
         F.col("c_cluster").cast("int").alias("cluster"))
+    return answered.unionByName(not_found.withColumn("status", F.lit(NOT_FOUND)), allowMissingColumns=True)
 
 
 def _pool(mapped: DataFrame) -> DataFrame:

@@ -1,9 +1,9 @@
 """The scheduled refresh: state, catalog, learned map, scatter export and answers.
 
-Every step writes its output under one run folder and is skipped when that output
-already committed, so a restart after a failure resumes after the last completed
-write. The run folder is named after the data's clock (its latest publication),
-so new landed data starts a new run while a rerun on the same data resumes.
+Every step writes its output under a folder named after the rows that it reads and is
+skipped when that output already committed. A restart on the same data therefore resumes
+after the last completed write, new or late film versions start a new run, and new
+requests alone are answered on the map that stands.
 """
 
 from __future__ import annotations
@@ -29,16 +29,18 @@ def _step(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -> Dat
     return spark.read.parquet(path)
 
 
-def run_tag(versions: DataFrame) -> str:
-    latest = versions.agg(F.date_format(
-        F.convert_timezone(None, F.lit("UTC"), F.max("published_at")), "yyyyMMdd'T'HHmmss")).first()[0]
-    return f"run={latest or 'empty'}"
+def content_tag(rows: DataFrame, *keys: str) -> str:
+    """A name for the distinct rows of a table, whatever their order: their number and the sum of their hashes."""
+    n, total = rows.select(*keys).distinct().agg(
+        F.count(F.lit(1)), F.sum(F.xxhash64(*keys).cast("decimal(38,0)"))).first()
+    return f"{n}-{int(total or 0) % (1 << 64):016x}"
 
 
 def nightly_refresh(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
     """Refresh everything from the landed tables and answer every title request."""
     versions = tables.film_versions(spark, tables_dir)
-    run = f"{out_dir}/{run_tag(versions)}"
+    stop_words = tables.stop_words(spark, tables_dir)
+    run = f"{out_dir}/run={content_tag(versions, 'version_id')}-{content_tag(stop_words, 'word')}"
     state_table = f"{out_dir}/film_state"
 
     def upsert() -> DataFrame:
@@ -52,10 +54,10 @@ def nightly_refresh(spark: SparkSession, tables_dir: str, out_dir: str) -> DataF
     if table_store.is_complete(spark, f"{map_dir}/mapped_catalog"):
         mapped = spark.read.parquet(f"{map_dir}/mapped_catalog")
     else:
-        mapped = map_catalog(spark, films, tables.stop_words(spark, tables_dir), map_dir)
+        mapped = map_catalog(spark, films, stop_words, map_dir)
     _step(spark, f"{run}/scatter_table", lambda: scatter_table(mapped))
     requests = tables.title_requests(spark, tables_dir)
-    answers = _step(spark, f"{run}/answers", lambda: closest_recent(requests, mapped))
+    answers = _step(spark, f"{run}/answers/{content_tag(requests, 'request_id')}", lambda: closest_recent(requests, mapped))
     return answers.select(*ANSWER_COLUMNS)
 
 

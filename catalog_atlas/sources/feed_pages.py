@@ -30,7 +30,10 @@ RECORD_FIELDS = [
     ("vote_average", "DOUBLE"), ("vote_count", "BIGINT"), ("popularity", "DOUBLE"),
     ("genre_ids", "ARRAY<INT>"),
 ]
-RECORD_SCHEMA = "ARRAY<STRUCT<" + ", ".join(f"{n}: {t}" for n, t in RECORD_FIELDS) + ">>"
+# Whole numbers may be sent as 1000.0, so they are read as decimals and cast afterwards.
+_READ_AS = {"BIGINT": "DECIMAL(38,9)", "ARRAY<INT>": "ARRAY<DECIMAL(38,9)>"}
+RECORD_SCHEMA = "ARRAY<STRUCT<" + ", ".join(f"{n}: {_READ_AS.get(t, t)}" for n, t in RECORD_FIELDS) + ">>"
+STRICT = {"allowSingleQuotes": "false", "allowUnquotedFieldNames": "false", "allowNonNumericNumbers": "false"}
 RECORD_COLUMNS = ["fetch_id", "run_id", "endpoint", "language", "page", "position"] + [
     n for n, _ in RECORD_FIELDS]
 
@@ -40,26 +43,31 @@ def results_text(body: Column) -> Column:
     return F.from_json(body, "results STRING")["results"]
 
 
+def _results(body: Column) -> Column:
+    """The elements of the body's ``results`` array, as text; NULL if it is anything else."""
+    return F.from_json(body, "results ARRAY<STRING>", STRICT)["results"]
+
+
 def fetch_outcome(status: Column, body: Column) -> Column:
     """``http_error``, ``bad_json``, ``no_results`` or ``ok`` for one landed fetch."""
-    is_object = body.isNotNull() & F.json_object_keys(body).isNotNull()
-    results = results_text(body)
-    is_array = results.startswith("[") & F.json_array_length(results).isNotNull()
+    # The reader stops at the end of a value. As the only element of an array, the body
+    # must be one whole object, without anything before or after it.
+    alone = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "ARRAY<MAP<STRING, STRING>>", STRICT)
+    is_object = (F.size(alone) == 1) & F.get(alone, F.lit(0)).isNotNull()
     return (F.when(status != 200, F.lit(HTTP_ERROR))
             .when(~F.coalesce(is_object, F.lit(False)), F.lit(BAD_JSON))
-            .when(~F.coalesce(is_array, F.lit(False)), F.lit(NO_RESULTS))
+            .when(_results(body).isNull(), F.lit(NO_RESULTS))
             .otherwise(F.lit(OK)))
 
 
 def classify(pages: DataFrame) -> DataFrame:
     """Every landed row with ``outcome``, ``n_results`` and the raw ``results`` text."""
-    outcome = fetch_outcome(F.col("status"), F.col("body"))
-    results = results_text(F.col("body"))
-    return pages.select(
-        "fetch_id", "run_id", "endpoint", "language", "page", "status", "requested_at",
-        outcome.alias("outcome"),
-        F.when(outcome == OK, F.json_array_length(results)).alias("n_results"),
-        F.when(outcome == OK, results).alias("results"),
+    judged = pages.withColumn("outcome", fetch_outcome(F.col("status"), F.col("body")))
+    usable = F.col("outcome") == OK
+    return judged.select(
+        "fetch_id", "run_id", "endpoint", "language", "page", "status", "requested_at", "outcome",
+        F.when(usable, F.size(_results(F.col("body")))).alias("n_results"),
+        F.when(usable, results_text(F.col("body"))).alias("results"),
     )
 
 
@@ -79,7 +87,9 @@ def validate(pages: DataFrame) -> DataFrame:
     """One row per distinct fetch with its outcome and whether it is the fetch kept."""
     classified = classify(pages)
     fetches = classified.drop("results").dropDuplicates(["fetch_id"])
-    kept = chosen_fetches(classified).select("fetch_id", F.lit(True).alias("_kept"))
+    kept = (fetches.where(F.col("outcome") == OK).groupBy(*PAGE_KEY).agg(
+        F.max(F.struct("requested_at", "fetch_id")).alias("_last"))
+        .select("_last.fetch_id", F.lit(True).alias("_kept")))
     return fetches.join(kept, "fetch_id", "left").select(
         "fetch_id", "run_id", "endpoint", "page", "status", "outcome",
         F.col("n_results").cast("int").alias("n_results"),
@@ -100,7 +110,8 @@ def page_records(chosen: DataFrame) -> DataFrame:
         "fetch_id", "run_id", "endpoint", "language", "page",
         F.posexplode("_records").alias("position", "_r"),
     ).select("fetch_id", "run_id", "endpoint", "language", "page",
-             F.col("position").cast("int").alias("position"), "_r.*")
+             F.col("position").cast("int").alias("position"),
+             *[F.col(f"_r.{n}").cast(t).alias(n) for n, t in RECORD_FIELDS])
 
 
 def ingest(pages: DataFrame) -> DataFrame:

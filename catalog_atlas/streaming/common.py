@@ -7,6 +7,9 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from catalog_atlas.sources.table_store import path_exists
 
+#: Files count as new however old their modification time is; the source's own limit is a week.
+ANY_AGE = "36500d"
+
 
 def table_stream(spark: SparkSession, tables_dir: str, name: str, max_files: int = 1) -> DataFrame:
     """Stream the files of one table, oldest first, a few files per micro-batch.
@@ -17,7 +20,7 @@ def table_stream(spark: SparkSession, tables_dir: str, name: str, max_files: int
     folder = f"{tables_dir.rstrip('/')}/{name}.parquet"
     schema = spark.read.parquet(folder).schema
     reader = (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
-              .option("latestFirst", "false"))
+              .option("latestFirst", "false").option("maxFileAge", ANY_AGE))
     if path_exists(spark, f"{folder}/_SUCCESS") or _is_dir(spark, folder):
         return reader.parquet(folder)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)

@@ -19,7 +19,9 @@ def test_each_run_answers_on_its_own_map(spark, sf_mid, tmp_path):
     assert np.isfinite(mapped[["x", "y"]].to_numpy()).all()
     assert mapped["cluster"].between(0, 9).all()
     assert len(answers) > 0
-    for row in answers.itertuples():
+    carried = set(zip(mapped.run_id, mapped.title))
+    assert answers[answers.status != "not_found"].apply(lambda r: (r.run_id, r.input_title) in carried, axis=1).all()
+    for row in answers[answers.status != "not_found"].itertuples():
         run = mapped[mapped.run_id == row.run_id]
         seed = run[run.title == row.input_title].sort_values("pos").iloc[0]
         if row.status != "found":

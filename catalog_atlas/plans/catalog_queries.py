@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from catalog_atlas.operators import catalog as cat
+from catalog_atlas.operators.catalog_changes import catalog_changes
 from catalog_atlas.operators.film_state import CATALOG_VALUES, current_state, merge_state
 from catalog_atlas.plans.sql_common import CATALOG_CTE, FILM_STATE_CTE, PARSED_DATE
 from catalog_atlas.session import job_dir, materialize
@@ -119,6 +120,32 @@ def catalog_from_films_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 CATALOG_FROM_FILMS_SQL = f"WITH {CATALOG_CTE} SELECT * FROM catalog"
 
 
+def catalog_changes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Films that enter or leave the fr-FR catalog, day by day, with the reason."""
+    versions = tables.film_versions(spark, tables_dir)
+    return catalog_changes(versions, cat.data_year(versions))
+
+
+# Builds every day's catalog from scratch and compares it with the day before.
+CATALOG_CHANGES_SQL = f"""
+WITH fr AS (SELECT id, version_id, published_at, landed_at::DATE AS landed, vote_count, {PARSED_DATE} AS released
+            FROM film_versions WHERE lower(language) = 'fr-fr'),
+days AS (SELECT day, lag(day) OVER (ORDER BY day) AS day_before
+         FROM (SELECT DISTINCT landed_at::DATE AS day FROM film_versions)),
+daily AS (
+  SELECT day, day_before, id, version_id,
+         CASE WHEN vote_count >= 1000 THEN 'popular' WHEN year(released) = 2026 THEN 'recent' END AS category
+  FROM days JOIN fr ON landed <= day
+  QUALIFY row_number() OVER (PARTITION BY day, id ORDER BY published_at DESC, version_id DESC) = 1)
+SELECT d.day, d.id, CASE WHEN d.category IS NULL THEN 'leave' ELSE 'enter' END AS change,
+       CASE WHEN b.id IS NULL THEN 'new_version'
+            WHEN coalesce(d.category, b.category) = 'popular' THEN 'vote_count' ELSE 'release_year' END AS reason,
+       coalesce(d.category, b.category) AS category, d.version_id
+FROM daily d LEFT JOIN daily b ON b.day = d.day_before AND b.id = d.id
+WHERE (d.category IS NULL) <> (b.category IS NULL)
+"""
+
+
 def catalog_by_locale_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return catalog(spark, tables_dir, language=None)
 

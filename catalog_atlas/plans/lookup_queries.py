@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from catalog_atlas.operators import recommend as rec
+from catalog_atlas.operators.film_state import current_state
+from catalog_atlas.operators.title_match import recover_titles
 from catalog_atlas.plans.catalog_queries import catalog, mapped_catalog
 from catalog_atlas.plans.sql_common import CATALOG_CTE
-from catalog_atlas.session import materialize, scratch_dir
+from catalog_atlas.session import checkpointed, materialize, scratch_dir
 from catalog_atlas.sources import tables
 
 _REQUESTS_CTE = """
@@ -82,6 +84,14 @@ GROUP BY title
 """
 
 
+def recover_unmatched_titles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The catalog film that each unmatched title means, if only its form or language differs."""
+    films = checkpointed(catalog(spark, tables_dir))
+    state = current_state(tables.film_versions(spark, tables_dir),
+                          ["version_id", "title", "original_title", "published_at"])
+    return recover_titles(rec.unmatched_titles(tables.title_requests(spark, tables_dir), films), films, state)
+
+
 def closest_recent_all_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rec.closest_recent_all(mapped_catalog(spark, tables_dir))
 

@@ -70,6 +70,22 @@ def ingest_feed_pages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 INGEST_FEED_PAGES_SQL = f"WITH {PAGES_CTE} SELECT * FROM flat"
 
 
+def feed_quarantine_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write and return the unusable fetches and whether a later retry succeeded."""
+    return materialize(fp.quarantine(tables.feed_pages(spark, tables_dir)), job_dir(spark, tables_dir, "feed_quarantine"))
+
+
+FEED_QUARANTINE_SQL = f"""
+WITH {PAGES_CTE}
+SELECT fetch_id, run_id, endpoint, page, requested_at, status, outcome AS reason,
+       EXISTS (SELECT 1 FROM cls r WHERE r.outcome = 'ok' AND r.run_id = c.run_id AND r.endpoint = c.endpoint
+                 AND r.page = c.page AND (r.requested_at > c.requested_at
+                      OR (r.requested_at = c.requested_at AND r.fetch_id > c.fetch_id))) AS recovered,
+       body
+FROM cls c WHERE outcome <> 'ok'
+"""
+
+
 def catalog_from_pages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build and write one catalog per fetch run (partitioned by run)."""
     records = fp.ingest(tables.feed_pages(spark, tables_dir))

@@ -34,6 +34,8 @@ RECORD_FIELDS = [
 _READ_AS = {"BIGINT": "DECIMAL(38,9)", "ARRAY<INT>": "ARRAY<DECIMAL(38,9)>"}
 RECORD_SCHEMA = "ARRAY<STRUCT<" + ", ".join(f"{n}: {_READ_AS.get(t, t)}" for n, t in RECORD_FIELDS) + ">>"
 STRICT = {"allowSingleQuotes": "false", "allowUnquotedFieldNames": "false", "allowNonNumericNumbers": "false"}
+QUARANTINE_COLUMNS = ["fetch_id", "run_id", "endpoint", "page", "requested_at", "status", "reason",
+                      "recovered", "body"]
 RECORD_COLUMNS = ["fetch_id", "run_id", "endpoint", "language", "page", "position"] + [
     n for n, _ in RECORD_FIELDS]
 
@@ -97,9 +99,15 @@ def validate(pages: DataFrame) -> DataFrame:
 
 
 def quarantine(pages: DataFrame) -> DataFrame:
-    """Unusable fetches with the reason they were set aside."""
-    return (classify(pages).where(F.col("outcome") != OK).drop("results", "n_results")
-            .dropDuplicates(["fetch_id"]).withColumnRenamed("outcome", "reason"))
+    """Unusable fetches as they landed, with the reason they were set aside.
+
+    ``recovered`` tells whether a later fetch of the same page was usable.
+    """
+    judged = pages.withColumn("reason", fetch_outcome(F.col("status"), F.col("body")))
+    at = F.struct("requested_at", "fetch_id")
+    usable = judged.where(F.col("reason") == OK).groupBy(*PAGE_KEY).agg(F.max(at).alias("_usable"))
+    return (judged.where(F.col("reason") != OK).dropDuplicates(["fetch_id"]).join(usable, PAGE_KEY, "left")
+            .withColumn("recovered", F.coalesce(F.col("_usable") > at, F.lit(False))).select(*QUARANTINE_COLUMNS))
 
 
 def page_records(chosen: DataFrame) -> DataFrame:

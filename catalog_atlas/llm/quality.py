@@ -154,7 +154,7 @@ def quality_report(docs: DataFrame, doc_id: str, text: str, language: str) -> Da
 def keep_good(docs: DataFrame, text: str, language: str) -> DataFrame:
     """The rows of ``docs`` that pass, with their columns as they are.
 
-    Texts are read twice, to learn the references and to judge, and are never shuffled.
+    Texts are measured once and written beside their counts; they are never shuffled.
     """
-    learned = language_references(measured(docs, text, [F.col(language).alias("language")]), "language")
-    return judged(measured(docs, text, [F.struct("*").alias("_row")]), learned).where("kept").select("_row.*")
+    features = checkpointed(measured(docs, text, [F.struct("*").alias("_row"), F.col(language).alias("language")]))
+    return judged(features, language_references(features, "language")).where("kept").select("_row.*")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from catalog_atlas.session import ship_with_tasks
 
 #: The characters with the Unicode property White_Space.
-_WHITE_SPACE = re.compile(r"[\t-\r \x85\xa0  -     　]+")
+_WHITE_SPACE = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
 
 
 def folded_title(title: str | None) -> str | None:

@@ -43,6 +43,8 @@ STEMS = (5, 6)
 #: A learned term is in this many toxic documents besides the one at hand, and is so many times likelier there.
 MIN_TOXIC_DOCS, MIN_ODDS = 3, 20.0
 MAX_TERMS = 20_000
+#: Words whose marks a task remembers; beyond that it forgets them all and starts anew.
+REMEMBERED = 400_000
 _TOKEN = re.compile(r"[^\W_]+(?:[*@$!'’][^\W_]+)*")
 _MIXED = re.compile(r"[^\W\d_][\d*@$!]+[^\W\d_]")
 
@@ -54,32 +56,48 @@ def terms_of(word: str) -> list[str]:
     return [word, *(word[:n] + "-" for n in STEMS if len(word) >= n)]
 
 
-def features_of(text: str | None, lexicon: Lexicon, toxic_docs: int, clean_docs: int, own: int | None) -> tuple[float, ...]:
-    """The values of ``FEATURES``. ``own`` is the document's label if its terms were counted, else None."""
+class WordMarks(dict):
+    """For each word whether it is an insult, matches the learned lexicon, and is spelled to dodge filters.
+
+    ``own`` is the label of a document whose terms were counted, else None. Words are
+    judged once and remembered.
+    """
+
+    def __init__(self, lexicon: tuple[Lexicon, int, int], own: int | None):
+        super().__init__()
+        counts, toxic_docs, clean_docs = lexicon
+
+        def passes(toxic: int, clean: int) -> bool:
+            odds = ((toxic + 0.5) / (toxic_docs + 1)) / ((clean + 0.5) / (clean_docs + 1))
+            return toxic >= MIN_TOXIC_DOCS and odds >= MIN_ODDS
+
+        self.learned = {term for term, (toxic, clean) in counts.items() if passes(toxic - (own == 1), clean - (own == 0))}
+
+    def __missing__(self, word: str) -> tuple[bool, bool, bool]:
+        mixed = bool(_MIXED.search(word))
+        plain = word.translate(LOOKALIKES) if mixed else word
+        marks = plain in INSULTS, not self.learned.isdisjoint(terms_of(plain)), mixed
+        if len(self) >= REMEMBERED:
+            self.clear()
+        if len(word) <= 64:
+            self[word] = marks
+        return marks
+
+
+def features_of(text: str | None, known: WordMarks) -> tuple[float, ...]:
+    """The values of ``FEATURES``."""
     tokens = _TOKEN.findall(text or "")
     if not tokens:
         return (0.0,) * len(FEATURES)
-
-    def learned(term: str) -> bool:
-        counts = lexicon.get(term)
-        if counts is None:
-            return False
-        toxic, clean = counts[0] - (own == 1), counts[1] - (own == 0)
-        odds = ((toxic + 0.5) / (toxic_docs + 1)) / ((clean + 0.5) / (clean_docs + 1))
-        return toxic >= MIN_TOXIC_DOCS and odds >= MIN_ODDS
-
     words = [t.lower() for t in tokens]
-    known: dict[str, tuple[bool, bool]] = {}
-    for word in set(words):
-        plain = word.translate(LOOKALIKES) if _MIXED.search(word) else word
-        known[word] = plain in INSULTS, any(learned(t) for t in terms_of(plain))
-    hits = [i for i, word in enumerate(words) if True in known[word]]
+    marks = [known[word] for word in words]
+    hits = [i for i, (listed, learned, _) in enumerate(marks) if listed or learned]
     near = sum(1 for i in hits if not YOU.isdisjoint(words[max(0, i - 3):i + 4]))
     n = len(words)
     return (
-        sum(known[w][0] for w in words) / n, sum(known[w][1] for w in words) / n, min(10, len({words[i] for i in hits})),
+        sum(marks[i][0] for i in hits) / n, sum(marks[i][1] for i in hits) / n, min(10, len({words[i] for i in hits})),
         near / n, sum(t.isupper() and len(t) > 1 for t in tokens) / n, (text.count("!") + text.count("?")) / n,
-        sum(1 for w in known if _MIXED.search(w)) / n)
+        len({word for word, (_, _, mixed) in zip(words, marks) if mixed}) / n)
 
 
 def learn_lexicon(labelled: DataFrame) -> tuple[Lexicon, int, int]:
@@ -111,10 +129,17 @@ def with_features(docs: DataFrame, text: str, own: Column, lexicon: tuple[Lexico
     ship_with_tasks(__name__)
     shared = docs.sparkSession.sparkContext.broadcast(lexicon)  # at most MAX_TERMS entries
 
+    known: dict[int | None, WordMarks] = {}  # filled in each task
+
+    def marks(label: float) -> WordMarks:
+        own = None if pd.isna(label) else int(label)
+        if own not in known:
+            known[own] = WordMarks(shared.value, own)
+        return known[own]
+
     @F.pandas_udf("array<double>")
     def measured(texts: pd.Series, labels: pd.Series) -> pd.Series:
-        return pd.Series([list(features_of(t, *shared.value, None if pd.isna(o) else int(o))) for t, o in zip(texts, labels)],
-                         dtype=object)
+        return pd.Series([list(features_of(t, marks(o))) for t, o in zip(texts, labels)], dtype=object)
 
     return docs.withColumn("features", measured(F.col(text), own))
 

@@ -6,7 +6,8 @@ and a threshold splits blocks into dense and sparse ones. The content region is
 element that holds most of the dense text; all its blocks belong to the result, short
 ones too. Elements that are never content (menus, headers, footers, sidebars, forms,
 scripts, styles) and those whose name marks them as notices, adverts or comments are
-left out wherever they stand.
+left out wherever they stand. A name can also tell how the page around such a part is laid
+out (``has-sidebar``), so marked elements that hold the content stay.
 
 A NULL, empty or text-free page gives an empty text. Pages are read whole and alone.
 """
@@ -40,6 +41,8 @@ MARKED = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|popup|modal|nav\w*|menu|breadcrumbs?|"
     r"side-?bar|header|footer|comments?|disqus|replies|respond|share|social|related|newsletter|subscribe|complementary|"
     r"contentinfo|search)(?:$|[\s_-])", re.IGNORECASE)
+#: Weight of text in an element with a mark as its whole name (``sidebar``, not ``has-sidebar``) in the search for the content.
+NAMED_WEIGHT = 0.1
 #: Width of the Gaussian in blocks.
 SIGMA = 1.0
 
@@ -51,6 +54,7 @@ class _Blocks(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, int, bool]] = []  # tag, number, left out
         self.parents, self.names = [0], ["html"]  # of each element, by number
+        self.marked: dict[int, bool] = {}  # elements with a mark, and whether it is a whole name
         self.found: list[tuple[int, str, int]] = []
         self.text: list[str] = []
         self.tags = 0
@@ -76,8 +80,9 @@ class _Blocks(HTMLParser):
         if tag in VOID:
             return
         names = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role"))
-        out = bool(self.open and self.open[-1][2]) or tag in NEVER or (
-            tag not in ("html", "body", "main", "article") and bool(MARKED.search(names)))
+        out = bool(self.open and self.open[-1][2]) or tag in NEVER
+        if tag not in ("html", "body", "main", "article") and MARKED.search(names):
+            self.marked[len(self.parents)] = any(MARKED.fullmatch(name) for name in names.split())
         self.open.append((tag, len(self.parents), out))
         self.parents.append(self.open[-2][1] if len(self.open) > 1 else 0)
         self.names.append(tag)
@@ -101,20 +106,61 @@ class _Blocks(HTMLParser):
             self.text.append(data)
 
 
+def _dense(blocks: list[tuple[int, str, int]]) -> np.ndarray:
+    """Which blocks have much text for their tags, neighbours considered."""
+    density = np.array([len(text) / (tags + 1) for _, text, tags in blocks])
+    reach = np.arange(-3, 4)
+    weights = np.exp(-0.5 * (reach / SIGMA) ** 2)
+    smooth = np.convolve(density, weights, "full")[3:-3] / np.convolve(np.ones(len(density)), weights, "full")[3:-3]
+    return smooth >= min(smooth.mean(), np.median(smooth))
+
+
+def _without_marked(page: _Blocks) -> list[tuple[int, str, int]]:
+    """The blocks outside marked elements.
+
+    Marked elements around a ``main``, around the longest ``article`` or around most of the
+    dense text hold the content and count as unmarked. Several articles in an element with a
+    mark as its whole name are comments or teasers; a page's only article never is.
+    """
+    if not page.marked or not page.found:
+        return page.found
+    scope, article, weight = [0], [0], [1.0]  # nearest marked element, nearest article, and weight of the text
+    for n in range(1, len(page.parents)):
+        parent = page.parents[n]
+        scope.append(n if n in page.marked else scope[parent])
+        article.append(n if page.names[n] == "article" else 0 if n in page.marked else article[parent])
+        weight.append(weight[parent] * (NAMED_WEIGHT if page.marked.get(n) else 1.0))
+    scopes, articles = {0: 0.0}, {0: 0}
+    alone = page.names.count("article") == 1
+    for (container, text, _), dense in zip(page.found, _dense(page.found)):
+        scopes[scope[container]] = scopes.get(scope[container], 0.0) + len(text) * weight[container] * dense
+        if article[container] and (alone or weight[container] == 1):
+            articles[article[container]] = articles.get(article[container], 0) + len(text)
+    content = {max(scopes, key=scopes.get), scope[max(articles, key=articles.get)]}
+    content |= {scope[n] for n, name in enumerate(page.names) if name == "main"}
+    for n in list(content):
+        while n:
+            content.add(n)
+            n = scope[page.parents[n]]
+    kept, passed = [], 0
+    for container, text, tags in page.found:
+        passed += tags
+        if scope[container] in content:
+            kept.append((container, text, passed))
+            passed = 0
+    return kept
+
+
 def main_text(html: str | None) -> str:
     """The blocks of the content region in page order, joined by an empty line."""
     parser = _Blocks()
     parser.feed(html or "")
     parser.close()
     parser._end_block()
-    blocks = parser.found
+    blocks = _without_marked(parser)
     if not blocks:
         return ""
-    density = np.array([len(text) / (tags + 1) for _, text, tags in blocks])
-    reach = np.arange(-3, 4)
-    weights = np.exp(-0.5 * (reach / SIGMA) ** 2)
-    smooth = np.convolve(density, weights, "full")[3:-3] / np.convolve(np.ones(len(density)), weights, "full")[3:-3]
-    dense = smooth >= min(smooth.mean(), np.median(smooth))
+    dense = _dense(blocks)
     # Dense text counts for every element around it.
     held, parts = [0] * len(parser.parents), [0] * len(parser.parents)
     for (container, text, _), counts in zip(blocks, dense):

@@ -18,6 +18,19 @@ def test_article_without_the_rest():
     assert main_text(PAGE) == "Fish & chips\n\nOne two three…\n\nShort.\n\nx\n\ny\n\nLast <words> of it, which are somewhat longer."
 
 
+def test_wrappers_named_after_their_layout_stay():
+    """Only the marked parts inside a marked wrapper go."""
+    body = "<h1>Tides</h1><p>The tide comes in twice a day, and the boats rise with it.</p><p>At night it is quiet.</p>"
+    text = "Tides\n\nThe tide comes in twice a day, and the boats rise with it.\n\nAt night it is quiet."
+    side = '<div class="sidebar"><p>Read the ten most popular stories of this week.</p></div>'
+    comments = '<div id="comments">' + "<article><p>I have a long opinion on tides and boats, too.</p></article>" * 9 + "</div>"
+    for name in ("site has-sidebar", "content-sidebar-wrap", "page header-fixed", "nav"):
+        for tag in ("article", "main", "div"):
+            page = f'<body><div class="{name}"><{tag}>{body}</{tag}>{side}{comments if tag != "div" else ""}</div></body>'
+            assert main_text(page) == text, (name, tag)
+    assert main_text(f'<body><div class="post">{body}</div>{side}{comments}</body>') == text
+
+
 def test_odd_pages(spark):
     pages = [None, "", "  ", "plain text", "<p>", "<article><p>cut off", "</div></p>a<br/>b", "<article>" + "<p>word</p>" * 5_000]
     table = spark.createDataFrame([(i, p, "t") for i, p in enumerate(pages)], "page_id long, html string, text string")

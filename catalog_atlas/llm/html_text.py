@@ -4,7 +4,8 @@ A streaming parser turns a page into blocks of text, each with the number of tag
 the way. The ratio of text to tags is smoothed over neighbouring blocks with a Gaussian,
 and a threshold splits blocks into dense and sparse ones. The content region is the
 element that holds most of the dense text; all its blocks belong to the result, short
-ones too. Elements that are never content (menus, headers, footers, sidebars, forms,
+ones too. Unless that is an ``article`` or ``main``, dense text beside it belongs to the
+result as well, with the short blocks of the elements it fills. Elements that are never content (menus, headers, footers, sidebars, forms,
 scripts, styles) and those whose name marks them as notices, adverts or comments are
 left out wherever they stand. A name can also tell how the page around such a part is laid
 out (``has-sidebar``), so marked elements that hold the content stay.
@@ -106,13 +107,14 @@ class _Blocks(HTMLParser):
             self.text.append(data)
 
 
-def _dense(blocks: list[tuple[int, str, int]]) -> np.ndarray:
-    """Which blocks have much text for their tags, neighbours considered."""
+def _dense(blocks: list[tuple[int, str, int]]) -> tuple[np.ndarray, np.ndarray]:
+    """Which blocks have much text for their tags, with their neighbours and by themselves."""
     density = np.array([len(text) / (tags + 1) for _, text, tags in blocks])
     reach = np.arange(-3, 4)
     weights = np.exp(-0.5 * (reach / SIGMA) ** 2)
     smooth = np.convolve(density, weights, "full")[3:-3] / np.convolve(np.ones(len(density)), weights, "full")[3:-3]
-    return smooth >= min(smooth.mean(), np.median(smooth))
+    least = min(smooth.mean(), np.median(smooth))
+    return smooth >= least, density >= least
 
 
 def _without_marked(page: _Blocks) -> list[tuple[int, str, int]]:
@@ -132,7 +134,7 @@ def _without_marked(page: _Blocks) -> list[tuple[int, str, int]]:
         weight.append(weight[parent] * (NAMED_WEIGHT if page.marked.get(n) else 1.0))
     scopes, articles = {0: 0.0}, {0: 0}
     alone = page.names.count("article") == 1
-    for (container, text, _), dense in zip(page.found, _dense(page.found)):
+    for (container, text, _), dense in zip(page.found, _dense(page.found)[0]):
         scopes[scope[container]] = scopes.get(scope[container], 0.0) + len(text) * weight[container] * dense
         if article[container] and (alone or weight[container] == 1):
             articles[article[container]] = articles.get(article[container], 0) + len(text)
@@ -160,26 +162,34 @@ def main_text(html: str | None) -> str:
     blocks = _without_marked(parser)
     if not blocks:
         return ""
-    dense = _dense(blocks)
-    # Dense text counts for every element around it.
-    held, parts = [0] * len(parser.parents), [0] * len(parser.parents)
+    dense, alone = _dense(blocks)
+    # Text counts for every element around it.
+    held, whole, parts = ([0] * len(parser.parents) for _ in range(3))
     for (container, text, _), counts in zip(blocks, dense):
         while True:
             held[container] += len(text) * int(counts)
+            whole[container] += len(text)
             parts[container] += 1
             if container == 0:
                 break
             container = parser.parents[container]
     full = [n for n, size in enumerate(held) if size >= REGION_SHARE * held[0] and parser.names[n] in REGIONS]
-    region = max((n for n in full if parser.names[n] in ARTICLES),
-                 default=max((n for n in full if parts[n] > 1), default=0))
-
-    def inside(container: int) -> bool:
-        while container > region:
+    article = max((n for n in full if parser.names[n] in ARTICLES), default=None)
+    region = max((n for n in full if parts[n] > 1), default=0) if article is None else article
+
+    def belongs(container: int, filled: bool) -> bool:
+        while container != region:
+            if container == 0 or container in around:
+                return article is None and filled
+            filled = filled or (parser.names[container] in REGIONS and 2 * held[container] > whole[container])
             container = parser.parents[container]
-        return container == region
+        return True
 
-    return "\n\n".join(text for container, text, _ in blocks if inside(container))
+    around, n = {0}, region
+    while n:
+        n = parser.parents[n]
+        around.add(n)
+    return "\n\n".join(text for (container, text, _), filled in zip(blocks, alone) if belongs(container, bool(filled)))
 
 
 def extracted(html: Column) -> Column:

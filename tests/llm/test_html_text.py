@@ -31,6 +31,14 @@ def test_wrappers_named_after_their_layout_stay():
     assert main_text(f'<body><div class="post">{body}</div>{side}{comments}</body>') == text
 
 
+def test_dense_text_beside_the_region_stays():
+    lead = "The tide comes in twice a day, and all the boats in the harbour rise with it."
+    body = [f"At hour {i} the water stands still, and the fishers of the village mend their nets." for i in range(5)]
+    links = '<div class="links"><ul>' + "<li><a href='/x'><b>x</b></a></li>" * 8 + "</ul></div>"
+    page = f'{links}<div class="lead"><h2>Tides</h2><p>{lead}</p></div><div class="body">{"".join(f"<p>{p}</p>" for p in body)}</div>{links}'
+    assert main_text(f"<body>{page}</body>") == "\n\n".join(["Tides", lead, *body])
+
+
 def test_odd_pages(spark):
     pages = [None, "", "  ", "plain text", "<p>", "<article><p>cut off", "</div></p>a<br/>b", "<article>" + "<p>word</p>" * 5_000]
     table = spark.createDataFrame([(i, p, "t") for i, p in enumerate(pages)], "page_id long, html string, text string")

@@ -2,7 +2,9 @@
 
 Each host has a tree of path templates. Segments that vary by form (numbers, hexadecimal
 ids, dates) become a wildcard, and so do segments that too few of the pages under their
-parent share. Pages judged by a rule are the labels of their template. Templates of a host
+parent share. Pages judged by a rule are the labels of their template. Rare segments with
+labels keep their name where others have none, so that a rule for one section says nothing
+about the rest. Templates of a host
 that differ in one segment only and whose labels are alike are merged, so that sparse
 branches borrow evidence. A template is rejected if its smoothed share of blocked pages is
 high; without labelled pages it stays below, so unknown URLs are allowed.
@@ -14,13 +16,14 @@ other. Rows are judged by their URL alone; repeated rows get equal verdicts.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from catalog_atlas.session import checkpointed
 
-#: Path segments that a template tells apart; the rest of a longer path is one wildcard.
+#: Path segments that a template tells apart. The rest of a longer path is one wildcard once all its pages are labelled or none is.
 DEPTH = 4
 #: A segment stays in the template if this share of its siblings' pages, and this many pages, have it.
 MIN_SHARE, MIN_PAGES = 0.05, 3
@@ -55,34 +58,41 @@ def rule_for(host: Column, path: Column, rules: Mapping[str, str]) -> Column:
 
 
 def _segments(path: Column) -> Column:
-    """The first segments of a path, variable ones as ``*``; a longer path ends in ``**``."""
-    parts = F.array_remove(F.split(path, "/"), "")
-    shown = F.transform(F.slice(parts, 1, DEPTH - 1), lambda s: F.when(s.rlike(VARIABLE), "*").otherwise(s))
-    last = F.when(F.size(parts) == DEPTH, F.transform(F.slice(parts, DEPTH, 1), lambda s: F.when(s.rlike(VARIABLE), "*").otherwise(s)))
-    return F.concat(shown, F.when(F.size(parts) > DEPTH, F.array(F.lit("**"))).otherwise(F.coalesce(last, F.array().cast("array<string>"))))
+    """The segments of a path, variable ones as ``*``."""
+    return F.transform(F.array_remove(F.split(path, "/"), ""), lambda s: F.when(s.rlike(VARIABLE), "*").otherwise(s))
 
 
 def template_tree(forms: DataFrame) -> DataFrame:
     """``host, form, template`` for every path form of a host.
 
     ``forms`` has one row per host and path form (``form`` an array of segments) with its
-    number of ``pages``. Level by level, rare segments under their parent become ``*``.
+    number of ``pages`` and how many of them are ``labelled``. Level by level, rare segments
+    under their parent become ``*``. Levels beyond ``DEPTH`` are told apart only under
+    templates that labelled and unlabelled pages share.
     """
-    tree = forms.select("host", "form", "pages", F.array().cast("array<string>").alias("template"))
-    for level in range(DEPTH):
-        segment = F.get("form", F.lit(level))
-        node = tree.withColumn("_segment", F.coalesce(segment, F.lit("")))
-        children = node.groupBy("host", "template", "_segment").agg(F.sum("pages").alias("_own"))
-        parents = node.groupBy("host", "template").agg(F.sum("pages").alias("_all"))
-        common = children.join(parents, ["host", "template"]).where(
-            (F.col("_own") >= MIN_PAGES) & (F.col("_own") >= MIN_SHARE * F.col("_all"))).select(
-            "host", "template", "_segment", F.lit(True).alias("_common"))
-        step = F.when(F.col("_segment") == "", F.array().cast("array<string>")).otherwise(
-            F.array(F.when(F.col("_common"), F.col("_segment")).otherwise(F.lit("*"))))
-        tree = node.join(common, ["host", "template", "_segment"], "left").select(
-            "host", "form", "pages", F.concat("template", step).alias("template"))
-        tree = checkpointed(tree)
-    return tree.select("host", "form", "template")
+    tree = forms.select("host", "form", "pages", "labelled", F.array().cast("array<string>").alias("template"))
+    ended, level = [], 0
+    while level < DEPTH or not tree.isEmpty():
+        node = tree.withColumn("_segment", F.coalesce(F.get("form", F.lit(level)), F.lit("")))
+        children = node.groupBy("host", "template", "_segment").agg(
+            F.sum("pages").alias("_own"), F.sum("labelled").alias("_labels"))
+        parents = node.groupBy("host", "template").agg(
+            F.sum("pages").alias("_all"), (F.sum("labelled") % F.sum("pages") != 0).alias("_mixed"))
+        frequent = (F.col("_own") >= MIN_PAGES) & (F.col("_own") >= MIN_SHARE * F.col("_all"))
+        judged = children.join(parents, ["host", "template"]).select(
+            "host", "template", "_segment", "_mixed", (frequent | (F.col("_mixed") & (F.col("_labels") > 0))).alias("_named"))
+        rest = ~F.col("_mixed") & (F.size("form") > max(level, DEPTH)) if level >= DEPTH - 1 else F.lit(False)
+        step = F.when(F.col("_segment") == "", F.array().cast("array<string>")).when(rest, F.array(F.lit("**"))).otherwise(
+            F.array(F.when(F.col("_named"), F.col("_segment")).otherwise(F.lit("*"))))
+        tree = checkpointed(node.join(judged, ["host", "template", "_segment"]).select(
+            "host", "form", "pages", "labelled", F.concat("template", step).alias("template"), rest.alias("_rest")))
+        level += 1
+        if level >= DEPTH:
+            over = F.col("_rest") | (F.size("form") <= level)
+            ended.append(tree.where(over).select("host", "form", "template"))
+            tree = tree.where(~over)
+        tree = tree.drop("_rest")
+    return reduce(DataFrame.union, ended)
 
 
 def template_verdicts(templates: DataFrame) -> DataFrame:

@@ -38,3 +38,15 @@ def test_templates_learn_from_judged_pages(spark):
         "host string, template array<string>, blocked double, labelled double")
     rejected = {r.template[0]: r.rejected for r in url_filter.template_verdicts(forms).collect()}
     assert rejected == {"a": True, "b": False, "c": False, "d": False}
+
+
+def test_rare_blocked_sections_leave_others_alone(spark):
+    """Rare sections and long paths without labels stay allowed beside blocked ones."""
+    rules = {"example.com/de/": "block", "example.com/a/b/c/d/e/bad/": "block"}
+    urls = [f"http://example.com/en/{i}" for i in range(400)] + [f"http://example.com/de/{i}" for i in range(12)]
+    urls += [f"http://example.com/{s}/{i}" for s in ("it", "pl", "about") for i in range(2)]
+    urls += [f"http://example.com/a/b/c/d/e/bad/{i}/x" for i in range(40)] + [f"http://example.com/a/b/c/d/e/good/{i}/x" for i in range(2)]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    found = url_filter.judge_urls(pages, "page_id", "url", rules).collect()
+    assert len(found) == len(urls)
+    assert {r.path for r in found if r.verdict == "block"} == {u[18:] for u in urls if "/de/" in u or "/bad/" in u}

@@ -44,6 +44,21 @@ def test_junk_goes_and_prose_stays(spark):
     assert kept == {i for i in range(8) if not report[i].base_failed}
 
 
+def test_prose_in_any_language_stays(spark):
+    """Polish and unmarked prose stays beside English; symbols marked as Polish go. All texts are made up for this test."""
+    english = "The harbour is quiet in the morning, and the boats of the village lie on the sand near number {}. " * 2
+    polish = ["Nad rzeką stoi stary dom i nikt w nim nie mieszka", "Rano dzieci idą do szkoły, a pies czeka na nie przy bramie",
+              "W lesie jest cicho i nie widać drogi", "Na stole leży chleb, który babcia upiekła w nocy",
+              "Wiatr wieje od morza i łodzie nie wypływają", "To jest długa zima, ale ludzie się jej nie boją",
+              "Po południu wraca listonosz i opowiada, co się dzieje w mieście", "Kot śpi na piecu i nie słyszy deszczu"]
+    prose = [". ".join(polish[i:] + polish[:i]) + "." for i in range(8)]
+    rows = [(english.format(i, i + 1) + " ".join(f"It was a long winter for {w}." for w in ("us", "them", "all", "me", str(i))), "en") for i in range(8)]
+    rows += [(p, "pl") for p in prose] + [(prose[0] + " Koniec.", None), (" | ".join(f"$${i}#" for i in range(90)), "pl")]
+    docs = spark.createDataFrame([(i, t, lang) for i, (t, lang) in enumerate(rows)], "doc_id long, text string, lang string")
+    kept = {r.doc_id for r in quality.keep_good(docs, "text", "lang").collect()}
+    assert kept >= set(range(8, 17)) and 17 not in kept
+
+
 def test_filter_keeps_rows_as_they_are(corpus, empty_corpus, corpus_rows):
     kept = quality.keep_good(corpus, "text", "lang")
     assert kept.schema == corpus.schema

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from catalog_atlas.llm import html_text, line_dedup, mixing, packing, quality, simhash, topk, toxicity, url_filter, warc
+from catalog_atlas.llm import html_text, line_dedup, mixing, packing, quality, simhash, token_files, topk, toxicity, url_filter, warc
 from catalog_atlas.llm.text import word_count
 from catalog_atlas.session import checkpointed, scratch_dir
 from catalog_atlas.sources.tables import read_table
@@ -87,6 +87,15 @@ def pack_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return packed(read_table(spark, tables_dir, "documents"))
 
 
+def write_token_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the token ids of all documents to files in order of their ids, then read every document back."""
+    folder = scratch_dir(spark, "tokens")
+    docs = read_table(spark, tables_dir, "documents")
+    index = token_files.write_token_files(docs, "doc_id", "text", packing.default_tokenizer(), END_TOKEN, folder)
+    return token_files.read_token_files(index, folder).select(
+        "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
 def packed(docs: DataFrame) -> DataFrame:
     """Documents cut and packed with the production tokenizer and sequence length."""
     pieces = packing.token_pieces(docs, "doc_id", "text", packing.default_tokenizer(), SEQUENCE_TOKENS, END_TOKEN)

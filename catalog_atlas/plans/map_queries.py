@@ -2,20 +2,24 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from catalog_atlas.operators import kmeans, text
-from catalog_atlas.operators.catalog import CATALOG_COLUMNS
+from catalog_atlas.operators.catalog import CATALOG_COLUMNS, catalog_from_state, data_year
 from catalog_atlas.operators.fuzzy import fuzzy_graph
+from catalog_atlas.operators.film_state import CATALOG_VALUES, current_state
 from catalog_atlas.operators.layout import pca_layout, umap_layout
+from catalog_atlas.operators.placement import place_films
 from catalog_atlas.operators.recommend import map_neighbours
 from catalog_atlas.operators.vector_knn import N_NEIGHBORS, approximate_knn, exact_knn
 from catalog_atlas.plans.catalog_queries import attach_coordinates, catalog, mapped_catalog
 from catalog_atlas.plans.text_queries import catalog_tfidf, run_tfidf
-from catalog_atlas.session import checkpointed, job_dir, materialize
-from catalog_atlas.sources import tables
+from catalog_atlas.session import checkpointed, content_tag, job_dir, materialize
+from catalog_atlas.sources import table_store, tables
 
 CLUSTERS = 10
 SEED = 42
@@ -114,3 +118,38 @@ def map_catalog(spark: SparkSession, catalog_df: DataFrame, stop_words: DataFram
 def map_catalog_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return map_catalog(spark, catalog(spark, tables_dir), tables.stop_words(spark, tables_dir),
                        job_dir(spark, tables_dir, "map"))
+
+
+#: Films landed from here on find a map that stands.
+MAP_FITTED_AT = datetime(2026, 7, 1, tzinfo=timezone.utc)
+
+
+def standing_map_dir(spark: SparkSession, tables_dir: str, versions: DataFrame, stop_words: DataFrame) -> str:
+    """Where the map of these rows is stored: other rows get another map."""
+    rows = f"{content_tag(versions, 'version_id')}-{content_tag(stop_words, 'word')}"
+    return job_dir(spark, tables_dir, f"standing_map/{rows}")
+
+
+def standing_map(spark: SparkSession, versions: DataFrame, stop_words: DataFrame, out_dir: str) -> dict[str, DataFrame]:
+    """The stored map of a catalog: ``mapped_catalog, vocabulary, centroids``. It is fitted if it isn't there yet."""
+    if not table_store.is_complete(spark, f"{out_dir}/mapped_catalog"):  # the table written last
+        films = catalog_from_state(current_state(versions, CATALOG_VALUES), year=data_year(versions))
+        map_catalog(spark, films, stop_words, out_dir)
+    return {name: spark.read.parquet(f"{out_dir}/{name}") for name in ("mapped_catalog", "vocabulary", "centroids")}
+
+
+def place_new_films(films: DataFrame, stored: dict[str, DataFrame], stop_words: DataFrame) -> DataFrame:
+    """``id, x, y, cluster, placed`` of a catalog: films of the stored map as they are there, the others placed on it."""
+    mapped = stored["mapped_catalog"]
+    there = films.select("id").join(mapped.select("id", "x", "y", "cluster"), "id")
+    new = checkpointed(films.join(mapped, "id", "left_anti"))
+    placed = place_films(new, mapped, stored["vocabulary"], stored["centroids"], stop_words)
+    return there.withColumn("placed", F.lit(False)).unionByName(placed.withColumn("placed", F.lit(True)))
+
+
+def place_new_films_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fit the map on the films landed by a day, then place the later films on it."""
+    stop_words = tables.stop_words(spark, tables_dir)
+    before = tables.film_versions(spark, tables_dir).where(F.col("landed_at") < F.lit(MAP_FITTED_AT))
+    stored = standing_map(spark, before, stop_words, standing_map_dir(spark, tables_dir, before, stop_words))
+    return place_new_films(checkpointed(catalog(spark, tables_dir)), stored, stop_words)

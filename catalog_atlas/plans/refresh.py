@@ -11,14 +11,13 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from catalog_atlas.operators import catalog as cat
 from catalog_atlas.operators.film_state import merge_state
 from catalog_atlas.operators.recommend import ANSWER_COLUMNS, closest_recent
 from catalog_atlas.plans.catalog_queries import scatter_table
 from catalog_atlas.plans.map_queries import map_catalog
-from catalog_atlas.session import job_dir
+from catalog_atlas.session import content_tag, job_dir
 from catalog_atlas.sources import table_store, tables
 
 
@@ -29,13 +28,6 @@ def _step(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -> Dat
     return spark.read.parquet(path)
 
 
-def content_tag(rows: DataFrame, *keys: str) -> str:
-    """A name for the distinct rows of a table, whatever their order: their number and the sum of their hashes."""
-    n, total = rows.select(*keys).distinct().agg(
-        F.count(F.lit(1)), F.sum(F.xxhash64(*keys).cast("decimal(38,0)"))).first()
-    return f"{n}-{int(total or 0) % (1 << 64):016x}"
-
-
 def nightly_refresh(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
     """Refresh everything from the landed tables and answer every title request."""
     versions = tables.film_versions(spark, tables_dir)

@@ -38,16 +38,21 @@ def folded(title: Column) -> Column:
     return fold(title)
 
 
+def known_titles(catalog: DataFrame, state: DataFrame) -> DataFrame:
+    """``id, pos, key``: every folded title by which a catalog film is known; ``state`` has all languages."""
+    names = state.select("id", F.explode(F.array("title", "original_title")).alias("name")).where(
+        "name IS NOT NULL").distinct()
+    known = names.join(catalog.select("id", "pos"), "id").select("id", "pos", folded(F.col("name")).alias("key"))
+    return known.where("key <> ''").distinct()
+
+
 def recover_titles(unmatched: DataFrame, catalog: DataFrame, state: DataFrame) -> DataFrame:
     """``input_title, n_requests, n_films, seed_id`` for every row of ``unmatched``.
 
     ``state`` holds the film state in all languages. ``n_films`` counts the catalog films
     known by the title; ``seed_id`` is the first of them in catalog order.
     """
-    names = state.select("id", F.explode(F.array("title", "original_title")).alias("name")).where(
-        "name IS NOT NULL").distinct()
-    known = names.join(catalog.select("id", "pos"), "id").select("id", "pos", folded(F.col("name")).alias("_key"))
-    films = known.where("_key <> ''").distinct().groupBy("_key").agg(
+    films = known_titles(catalog, state).groupBy(F.col("key").alias("_key")).agg(
         F.count(F.lit(1)).alias("n_films"), F.min_by("id", "pos").alias("seed_id"))
     return unmatched.withColumn("_key", folded(F.col("input_title"))).join(films, "_key", "left").select(
         "input_title", "n_requests", F.coalesce("n_films", F.lit(0)).cast("long").alias("n_films"), "seed_id")

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from catalog_atlas.operators import recommend as rec
 from catalog_atlas.operators.film_state import current_state
-from catalog_atlas.operators.title_match import recover_titles
+from catalog_atlas.operators.title_match import known_titles, recover_titles
+from catalog_atlas.operators.title_suggest import suggest_titles
 from catalog_atlas.plans.catalog_queries import catalog, mapped_catalog
 from catalog_atlas.plans.sql_common import CATALOG_CTE
 from catalog_atlas.session import checkpointed, materialize, scratch_dir
@@ -84,12 +85,26 @@ GROUP BY title
 """
 
 
+def _all_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The film state in all languages, for the titles that films are known by."""
+    return current_state(tables.film_versions(spark, tables_dir),
+                         ["version_id", "title", "original_title", "published_at"])
+
+
 def recover_unmatched_titles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The catalog film that each unmatched title means, if only its form or language differs."""
     films = checkpointed(catalog(spark, tables_dir))
-    state = current_state(tables.film_versions(spark, tables_dir),
-                          ["version_id", "title", "original_title", "published_at"])
-    return recover_titles(rec.unmatched_titles(tables.title_requests(spark, tables_dir), films), films, state)
+    unmatched = rec.unmatched_titles(tables.title_requests(spark, tables_dir), films)
+    return recover_titles(unmatched, films, _all_titles(spark, tables_dir))
+
+
+def suggest_titles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Catalog films for requested titles that no film is known by, in case they are mistyped."""
+    films = checkpointed(catalog(spark, tables_dir))
+    state = checkpointed(_all_titles(spark, tables_dir))
+    unmatched = rec.unmatched_titles(tables.title_requests(spark, tables_dir), films)
+    unknown = recover_titles(unmatched, films, state).where("n_films = 0")
+    return suggest_titles(unknown, known_titles(films, state), films)
 
 
 def closest_recent_all_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -28,6 +28,18 @@ def _step(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -> Dat
     return spark.read.parquet(path)
 
 
+def published_map(spark: SparkSession, state: DataFrame, year: int | None, stop_words: DataFrame, run: str) -> DataFrame:
+    """The mapped catalog of a film state. Catalog, map and scatter table are written under ``run`` once."""
+    films = _step(spark, f"{run}/catalog", lambda: cat.catalog_from_state(state, year=year))
+    map_dir = f"{run}/map"
+    if table_store.is_complete(spark, f"{map_dir}/mapped_catalog"):
+        mapped = spark.read.parquet(f"{map_dir}/mapped_catalog")
+    else:
+        mapped = map_catalog(spark, films, stop_words, map_dir)
+    _step(spark, f"{run}/scatter_table", lambda: scatter_table(mapped))
+    return mapped
+
+
 def nightly_refresh(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
     """Refresh everything from the landed tables and answer every title request."""
     versions = tables.film_versions(spark, tables_dir)
@@ -40,14 +52,7 @@ def nightly_refresh(spark: SparkSession, tables_dir: str, out_dir: str) -> DataF
         return table_store.write_next(merged, state_table)
 
     state = _step(spark, f"{run}/state", upsert)
-    year = cat.data_year(versions)
-    films = _step(spark, f"{run}/catalog", lambda: cat.catalog_from_state(state, year=year))
-    map_dir = f"{run}/map"
-    if table_store.is_complete(spark, f"{map_dir}/mapped_catalog"):
-        mapped = spark.read.parquet(f"{map_dir}/mapped_catalog")
-    else:
-        mapped = map_catalog(spark, films, stop_words, map_dir)
-    _step(spark, f"{run}/scatter_table", lambda: scatter_table(mapped))
+    mapped = published_map(spark, state, cat.data_year(versions), stop_words, run)
     requests = tables.title_requests(spark, tables_dir)
     answers = _step(spark, f"{run}/answers/{content_tag(requests, 'request_id')}", lambda: closest_recent(requests, mapped))
     return answers.select(*ANSWER_COLUMNS)

@@ -16,6 +16,7 @@ from catalog_atlas.sources import table_store
 from catalog_atlas.streaming.feed_pages import ingest_stream
 from catalog_atlas.streaming.film_state import maintain_state
 from catalog_atlas.streaming.lookups import answer_stream
+from catalog_atlas.streaming.nightly import refresh_from_streams
 
 
 def stream_upsert_film_state_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -38,6 +39,13 @@ def stream_ingest_feed_pages_job(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def stream_closest_recent_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Answer title requests on one map, built at the first start and kept from then on."""
     root = job_dir(spark, tables_dir, "stream_lookups")
-    mapped = materialize(mapped_catalog(spark, tables_dir), f"{root}/mapped_catalog")
+    fixed = f"{root}/mapped_catalog"
+    mapped = spark.read.parquet(fixed) if table_store.is_complete(spark, fixed) else materialize(
+        mapped_catalog(spark, tables_dir), fixed)
     return answer_stream(spark, tables_dir, mapped, f"{root}/answers", f"{root}/_checkpoint")
+
+
+def stream_nightly_refresh_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return refresh_from_streams(spark, tables_dir, job_dir(spark, tables_dir, "stream_nightly"))

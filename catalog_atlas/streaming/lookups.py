@@ -1,31 +1,42 @@
 """Title requests answered as they stream in, each request id exactly once.
 
-Request ids already seen are remembered by Spark's streaming deduplication, so
-repeated and late copies of a request are dropped before any lookup. Each
-micro-batch answers its new requests against the fixed mapped catalog and writes
-them under its batch id; the answers table is the union of the batches.
+Answers are an append-only table with one part per micro-batch. A request that the parts of
+earlier micro-batches hold is a repeated or late copy and is left out, so the table itself is
+the memory of the stream. A micro-batch that runs again after a failure keeps its part if
+that was written whole: an answer once given never changes.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from catalog_atlas.operators.recommend import ANSWER_COLUMNS, closest_recent
-from catalog_atlas.sources.table_store import path_exists
+from catalog_atlas.operators.recommend import ANSWER_COLUMNS, closest_recent, distinct_requests
+from catalog_atlas.sources.table_store import is_complete, path_exists
 from catalog_atlas.streaming.common import batch_path, run_until_caught_up, table_stream
 
+ANSWERS = ("request_id long, input_title string, status string, id long, title string, distance double, "
+           "cluster int, batch long")
+
+
+def answers_so_far(spark: SparkSession, out: str) -> DataFrame:
+    """All answers given, with the micro-batch of each."""
+    if not path_exists(spark, out):
+        return spark.createDataFrame([], ANSWERS)
+    return spark.read.schema(ANSWERS).parquet(out)
+
 
 def answer_stream(spark: SparkSession, tables_dir: str, mapped: DataFrame, out: str,
                   checkpoint: str, max_files: int = 1) -> DataFrame:
     """Run the lookup stream over everything landed so far and return all answers."""
-    requests = table_stream(spark, tables_dir, "title_requests", max_files).dropDuplicates(["request_id"])
-
     def answer(batch: DataFrame, batch_id: int) -> None:
-        closest_recent(batch, mapped).write.mode("overwrite").parquet(batch_path(out, batch_id))
-
-    writer = requests.writeStream.option("checkpointLocation", checkpoint).foreachBatch(answer)
-    run_until_caught_up(writer)
-    if not path_exists(spark, out):
-        return spark.createDataFrame([], "request_id long, input_title string, status string, "
-                                         "id long, title string, distance double, cluster int")
-    return spark.read.parquet(out).select(*ANSWER_COLUMNS)
+        part = batch_path(out, batch_id)
+        if is_complete(spark, part):
+            return
+        earlier = answers_so_far(spark, out).where(F.col("batch") < batch_id)
+        new = distinct_requests(batch).join(earlier, "request_id", "left_anti")
+        closest_recent(new, mapped).write.mode("overwrite").parquet(part)
+
+    requests = table_stream(spark, tables_dir, "title_requests", max_files)
+    run_until_caught_up(requests.writeStream.option("checkpointLocation", checkpoint).foreachBatch(answer))
+    return answers_so_far(spark, out).select(*ANSWER_COLUMNS)

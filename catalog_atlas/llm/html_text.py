@@ -7,8 +7,11 @@ element that holds most of the dense text; all its blocks belong to the result,
 ones too. Unless that is an ``article`` or ``main``, dense text beside it belongs to the
 result as well, with the short blocks of the elements it fills. Elements that are never content (menus, headers, footers, sidebars, forms,
 scripts, styles) and those whose name marks them as notices, adverts or comments are
-left out wherever they stand. A name can also tell how the page around such a part is laid
-out (``has-sidebar``), so marked elements that hold the content stay.
+left out wherever they stand; that includes the header of an article with the title in it.
+A name can also tell how the page around such a part is laid out (``has-sidebar``), so marked
+elements that hold the content stay. The names of headings and paragraphs mark nothing, and
+the id of a section is often just its title (``related-work``): such a section goes only if
+its text is sparse, or if it holds comments.
 
 A NULL, empty or text-free page gives an empty text. Pages are read whole and alone.
 """
@@ -16,6 +19,7 @@ A NULL, empty or text-free page gives an empty text. Pages are read whole and al
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from html.parser import HTMLParser
 
 import numpy as np
@@ -42,6 +46,9 @@ MARKED = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|popup|modal|nav\w*|menu|breadcrumbs?|"
     r"side-?bar|header|footer|comments?|disqus|replies|respond|share|social|related|newsletter|subscribe|complementary|"
     r"contentinfo|search)(?:$|[\s_-])", re.IGNORECASE)
+#: Elements of the text itself and those around all of it, whose names are no marks.
+UNMARKED = frozenset("html body main article p h1 h2 h3 h4 h5 h6 blockquote pre".split())
+COMMENTS = re.compile(r"comments?|disqus|replies|respond", re.IGNORECASE)
 #: Weight of text in an element with a mark as its whole name (``sidebar``, not ``has-sidebar``) in the search for the content.
 NAMED_WEIGHT = 0.1
 #: Width of the Gaussian in blocks.
@@ -53,9 +60,11 @@ class _Blocks(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, int, bool]] = []  # tag, number, left out
+        self.open: list[tuple[str, int, bool, int]] = []  # tag, number, left out, place of the block around it or itself
+        self.places: dict[str, list[int]] = defaultdict(list)  # where each tag is open
         self.parents, self.names = [0], ["html"]  # of each element, by number
         self.marked: dict[int, bool] = {}  # elements with a mark, and whether it is a whole name
+        self.titled: set[int] = set()  # marked sections whose id may be their title
         self.found: list[tuple[int, str, int]] = []
         self.text: list[str] = []
         self.tags = 0
@@ -63,29 +72,42 @@ class _Blocks(HTMLParser):
     def _end_block(self) -> None:
         text = " ".join("".join(self.text).split())
         if text:
-            container = next((n for tag, n, _ in reversed(self.open) if tag not in INLINE), 0)
-            self.found.append((container, text, self.tags))
+            around = self.open[-1][3] if self.open else -1
+            self.found.append((self.open[around][1] if around >= 0 else 0, text, self.tags))
             self.tags = 0
         self.text = []
 
+    def _close(self, place: int) -> None:
+        while len(self.open) > place:
+            self.places[self.open.pop()[0]].pop()
+
+    def _mark(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        named = {name: value or "" for name, value in reversed(attrs) if name in ("class", "id", "role")}
+        names = " ".join(named.values())
+        if tag in UNMARKED or not MARKED.search(names):
+            return
+        self.marked[len(self.parents)] = any(MARKED.fullmatch(name) for name in names.split())
+        others = f"{named.get('class', '')} {named.get('role', '')}"
+        if tag == "section" and not MARKED.search(others) and not COMMENTS.search(names):
+            self.titled.add(len(self.parents))
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.tags += 1
         if tag not in INLINE:
             self._end_block()
         if tag == "br":
             self.text.append(" ")
-        if tag in ENDS_PARAGRAPH:
-            within = next((i for i in range(len(self.open) - 1, -1, -1) if self.open[i][0] not in INLINE), -1)
+        if tag in ENDS_PARAGRAPH and self.open:
+            within = self.open[-1][3]
             if within >= 0 and self.open[within][0] == "p":
-                del self.open[within:]
+                self._close(within)
         if tag in VOID:
             return
-        names = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role"))
-        out = bool(self.open and self.open[-1][2]) or tag in NEVER
-        if tag not in ("html", "body", "main", "article") and MARKED.search(names):
-            self.marked[len(self.parents)] = any(MARKED.fullmatch(name) for name in names.split())
-        self.open.append((tag, len(self.parents), out))
-        self.parents.append(self.open[-2][1] if len(self.open) > 1 else 0)
+        self._mark(tag, attrs)
+        _, parent, out, around = self.open[-1] if self.open else ("", 0, False, -1)
+        self.places[tag].append(len(self.open))
+        self.open.append((tag, len(self.parents), out or tag in NEVER, around if tag in INLINE else len(self.open)))
+        self.parents.append(parent)
         self.names.append(tag)
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -93,14 +115,14 @@ class _Blocks(HTMLParser):
 
     def handle_endtag(self, tag: str) -> None:
         self.tags += 1
-        at = next((i for i in range(len(self.open) - 1, -1, -1) if self.open[i][0] == tag), None)
-        if at is None:
+        if not self.places[tag]:
             return
+        at = self.places[tag][-1]
         if tag not in INLINE:
             self._end_block()
-        elif any(t not in INLINE for t, _, _ in self.open[at:]):
+        elif self.open[-1][3] > at:
             return  # an inline end tag doesn't close the blocks inside
-        del self.open[at:]
+        self._close(at)
 
     def handle_data(self, data: str) -> None:
         if not (self.open and self.open[-1][2]):
@@ -133,17 +155,24 @@ def _without_marked(page: _Blocks) -> list[tuple[int, str, int]]:
         article.append(n if page.names[n] == "article" else 0 if n in page.marked else article[parent])
         weight.append(weight[parent] * (NAMED_WEIGHT if page.marked.get(n) else 1.0))
     scopes, articles = {0: 0.0}, {0: 0}
+    sizes: dict[int, list[int]] = defaultdict(lambda: [0, 0])  # sparse and dense text of each marked element
     alone = page.names.count("article") == 1
     for (container, text, _), dense in zip(page.found, _dense(page.found)[0]):
+        sizes[scope[container]][int(dense)] += len(text)
         scopes[scope[container]] = scopes.get(scope[container], 0.0) + len(text) * weight[container] * dense
         if article[container] and (alone or weight[container] == 1):
             articles[article[container]] = articles.get(article[container], 0) + len(text)
     content = {max(scopes, key=scopes.get), scope[max(articles, key=articles.get)]}
     content |= {scope[n] for n, name in enumerate(page.names) if name == "main"}
-    for n in list(content):
-        while n:
-            content.add(n)
+    around: set[int] = set()
+    for n in content:
+        while n and n not in around:
+            around.add(n)
             n = scope[page.parents[n]]
+    content |= around
+    for n in sorted(page.titled):
+        if scope[page.parents[n]] in content and sizes[n][1] > sizes[n][0]:
+            content.add(n)
     kept, passed = [], 0
     for container, text, tags in page.found:
         passed += tags
@@ -163,33 +192,28 @@ def main_text(html: str | None) -> str:
     if not blocks:
         return ""
     dense, alone = _dense(blocks)
-    # Text counts for every element around it.
     held, whole, parts = ([0] * len(parser.parents) for _ in range(3))
     for (container, text, _), counts in zip(blocks, dense):
-        while True:
-            held[container] += len(text) * int(counts)
-            whole[container] += len(text)
-            parts[container] += 1
-            if container == 0:
-                break
-            container = parser.parents[container]
+        held[container] += len(text) * int(counts)
+        whole[container] += len(text)
+        parts[container] += 1
+    for n in range(len(parser.parents) - 1, 0, -1):  # text counts for every element around it; parents have lower numbers
+        for sums in (held, whole, parts):
+            sums[parser.parents[n]] += sums[n]
     full = [n for n, size in enumerate(held) if size >= REGION_SHARE * held[0] and parser.names[n] in REGIONS]
     article = max((n for n in full if parser.names[n] in ARTICLES), default=None)
     region = max((n for n in full if parts[n] > 1), default=0) if article is None else article
-
-    def belongs(container: int, filled: bool) -> bool:
-        while container != region:
-            if container == 0 or container in around:
-                return article is None and filled
-            filled = filled or (parser.names[container] in REGIONS and 2 * held[container] > whole[container])
-            container = parser.parents[container]
-        return True
-
     around, n = {0}, region
     while n:
         n = parser.parents[n]
         around.add(n)
-    return "\n\n".join(text for (container, text, _), filled in zip(blocks, alone) if belongs(container, bool(filled)))
+    inside, filled = [region == 0], [False]  # by element: within the region, and within an element of dense text beside it
+    for n in range(1, len(parser.parents)):
+        parent = parser.parents[n]
+        inside.append(n == region or inside[parent])
+        filled.append(n not in around and (filled[parent] or parser.names[n] in REGIONS and 2 * held[n] > whole[n]))
+    return "\n\n".join(text for (container, text, _), by_itself in zip(blocks, alone)
+                       if inside[container] or article is None and (by_itself or filled[container]))
 
 
 def extracted(html: Column) -> Column:

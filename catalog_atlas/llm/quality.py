@@ -4,10 +4,11 @@ Each language has a reference, the mean shares of character classes and of its m
 common words over all documents in that language. A document is kept if its own shares
 lie near one of the references by the Jensen-Shannon distance, whatever language it is
 marked with. The most common words of languages that are not listed here are learned from
-their documents. Where a language has no reference, or none is given, the base rules alone
-decide. Texts too short for stable shares get more room, and very short ones are not
-judged on word shares at all. References are learned from whole tables; one row per
-listed language reaches the driver.
+their documents, if there are ``REFERENCE_DOCUMENTS`` of them. Where a language has no
+reference, or none is given, the nearest reference of any language still judges the
+character classes, and word shares say nothing. Texts too short for stable shares get more
+room, and very short ones are not judged on word shares at all. References are learned from
+whole tables; one row per listed language reaches the driver.
 
 NULL texts count as empty and fail the base rules. Rows are judged alone, so repeated
 rows get the same verdict. Without any reference, only the base rules decide.
@@ -28,8 +29,8 @@ COMMON_WORDS = {
     "fr": ["de", "la", "le", "et", "les", "des", "en", "un", "du", "une", "que", "est", "pour", "qui", "dans"],
     "es": ["de", "la", "que", "el", "en", "y", "a", "los", "se", "del", "las", "un", "por", "con", "para"],
 }
-#: How many common words are learned for any other language.
-LEARNED_WORDS = 15
+#: How many common words are learned for any other language, and from how many documents on it has a reference.
+LEARNED_WORDS, REFERENCE_DOCUMENTS = 15, 100
 #: Character classes; a number counts once, however many digits it has.
 CHARACTER_CLASSES = (r"\p{Ll}", r"\p{Lu}", r"[\p{L}&&[^\p{Ll}\p{Lu}]]", r"\p{Nd}+", r"\s", r"[.,;:'’\"!?()-]",
                      r"[^\p{L}\p{Nd}\s.,;:'’\"!?()-]")
@@ -112,7 +113,7 @@ def measured(docs: DataFrame, text: str, kept: list[Column], learned: DataFrame
     base = docs.select(F.struct(*kept).alias("_kept"), F.coalesce(F.col(text), F.lit("")).alias("_text"))
     own = []
     if learned is not None:
-        base = base.join(F.broadcast(learned), F.col("_kept.language") == F.col("language"), "left").drop("language")
+        base = base.join(learned, F.col("_kept.language") == F.col("language"), "left").drop("language")
         own = [_own_counts(words(F.col("_text")), F.col("own_words")).alias("own_counts")]
     lines = F.filter(F.split(F.col("_text"), "\n"), lambda line: F.length(F.trim(spaced(line))) > 0)
     return base.select(
@@ -155,8 +156,9 @@ def learned_references(features: DataFrame) -> DataFrame:
 
     known = features.where(F.col("own_counts").isNotNull() & (F.col("n_words") >= MIN_WORDS_FOR_SHARES))
     return checkpointed(known.select("language", _shares(F.col("class_counts")).alias("c"), _shares(F.col("own_counts")).alias("w"))
-                        .groupBy("language").agg(means("c", len(CHARACTER_CLASSES)).alias("own_characters"),
-                                                 means("w", LEARNED_WORDS + 1).alias("own_shares")))
+                        .groupBy("language").agg(F.count(F.lit(1)).alias("_n"), means("c", len(CHARACTER_CLASSES)).alias("own_characters"),
+                                                 means("w", LEARNED_WORDS + 1).alias("own_shares"))
+                        .where(F.col("_n") >= REFERENCE_DOCUMENTS).drop("_n"))
 
 
 def jensen_shannon(shares: Column, reference: list[float] | Column) -> Column:
@@ -176,7 +178,7 @@ def judged(features: DataFrame, references: dict[str, tuple[list[float], list[fl
     learned = "own_counts" in features.columns
     has_reference = F.coalesce(F.col("language").isin(*references), F.lit(False))
     if learned:
-        features = features.join(F.broadcast(learned_references(features)), "language", "left")
+        features = features.join(learned_references(features), "language", "left")
         has_reference = has_reference | F.col("own_shares").isNotNull()
 
     def nearest(counts: str, which: int) -> Column:
@@ -189,12 +191,12 @@ def judged(features: DataFrame, references: dict[str, tuple[list[float], list[fl
         return F.coalesce(found, F.lit(0.0))
 
     room = F.lit(SHORT_TEXT_ROOM) / F.sqrt(F.greatest(F.col("n_words"), F.lit(1)))
-    near = (F.col("character_distance") <= MAX_CHARACTER_DISTANCE + room) & (
-        (F.col("n_words") < MIN_WORDS_FOR_SHARES) | (F.col("word_distance") <= MAX_WORD_DISTANCE + room))
+    near_characters = F.col("character_distance") <= MAX_CHARACTER_DISTANCE + room
+    near_words = (F.col("n_words") < MIN_WORDS_FOR_SHARES) | (F.col("word_distance") <= MAX_WORD_DISTANCE + room)
     return (features.withColumn("base_failed", base)
             .withColumn("character_distance", nearest("class_counts", 0))
             .withColumn("word_distance", nearest("word_counts", 1))
-            .withColumn("kept", ~F.col("base_failed") & (near | ~has_reference))
+            .withColumn("kept", ~F.col("base_failed") & near_characters & (near_words | ~has_reference))
             .drop("own_counts", "own_characters", "own_shares"))
 
 

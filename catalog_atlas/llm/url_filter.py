@@ -2,12 +2,11 @@
 
 Each host has a tree of path templates. Segments that vary by form (numbers, hexadecimal
 ids, dates) become a wildcard, and so do segments that too few of the pages under their
-parent share. Pages judged by a rule are the labels of their template. Rare segments with
-labels keep their name where others have none, so that a rule for one section says nothing
-about the rest. Templates of a host
-that differ in one segment only and whose labels are alike are merged, so that sparse
-branches borrow evidence. A template is rejected if its smoothed share of blocked pages is
-high; without labelled pages it stays below, so unknown URLs are allowed.
+parent share. Sibling branches below which pages spread over the same templates in like
+shares are merged, so that sparse branches borrow evidence. Pages that a rule blocks are the
+labels. A template is rejected if its smoothed share of blocked pages among all its pages is
+high: a few unknown pages between blocked ones go, and a small blocked section says nothing
+about its neighbours.
 
 A NULL url, or one without ``://``, has an empty host and path and is judged like any
 other. Rows are judged by their URL alone; repeated rows get equal verdicts.
@@ -29,8 +28,8 @@ DEPTH = 4
 MIN_SHARE, MIN_PAGES = 0.05, 3
 #: Weight of the even prior, and the smoothed share of blocked pages from which a template is rejected.
 PRIOR_PAGES, REJECT_FROM = 4.0, 0.8
-#: Branches are merged if their shares of blocked pages differ by at most this many standard errors.
-MERGE_ERRORS = 2.0
+#: A branch is merged with its siblings if at most this share of its pages lies on other templates than theirs.
+MERGE_DISTANCE = 0.25
 #: Segments that vary by form: numbers, dates, hexadecimal ids, with or without a file ending.
 VARIABLE = r"^([0-9]+([-_.][0-9]+)*|[0-9a-fA-F-]{12,})(\.[a-z]{2,5})?$"
 _LEVELS = [f"s{i}" for i in range(DEPTH)]
@@ -74,13 +73,12 @@ def template_tree(forms: DataFrame) -> DataFrame:
     ended, level = [], 0
     while level < DEPTH or not tree.isEmpty():
         node = tree.withColumn("_segment", F.coalesce(F.get("form", F.lit(level)), F.lit("")))
-        children = node.groupBy("host", "template", "_segment").agg(
-            F.sum("pages").alias("_own"), F.sum("labelled").alias("_labels"))
+        children = node.groupBy("host", "template", "_segment").agg(F.sum("pages").alias("_own"))
         parents = node.groupBy("host", "template").agg(
             F.sum("pages").alias("_all"), (F.sum("labelled") % F.sum("pages") != 0).alias("_mixed"))
         frequent = (F.col("_own") >= MIN_PAGES) & (F.col("_own") >= MIN_SHARE * F.col("_all"))
         judged = children.join(parents, ["host", "template"]).select(
-            "host", "template", "_segment", "_mixed", (frequent | (F.col("_mixed") & (F.col("_labels") > 0))).alias("_named"))
+            "host", "template", "_segment", "_mixed", frequent.alias("_named"))
         rest = ~F.col("_mixed") & (F.size("form") > max(level, DEPTH)) if level >= DEPTH - 1 else F.lit(False)
         step = F.when(F.col("_segment") == "", F.array().cast("array<string>")).when(rest, F.array(F.lit("**"))).otherwise(
             F.array(F.when(F.col("_named"), F.col("_segment")).otherwise(F.lit("*"))))
@@ -96,23 +94,30 @@ def template_tree(forms: DataFrame) -> DataFrame:
 
 
 def template_verdicts(templates: DataFrame) -> DataFrame:
-    """``host, template, purity, rejected`` from ``host, template, blocked, labelled``.
+    """``host, template, purity, rejected`` from ``host, template, pages, blocked``.
 
-    Branches that differ in one segment share a family. Within a family, labelled
-    branches whose blocked share lies near the family's are merged with it.
+    A branch is a template's segment at one place, its siblings have the same segments before
+    it. What follows the segment tells how the branch's pages spread. Branches that spread like
+    all siblings together are added up, and each template takes its largest such sum.
     """
     spots = F.sequence(F.lit(0), F.greatest(F.size("template") - 1, F.lit(0)))
-    branches = templates.withColumn("_spot", F.explode(spots)).withColumn(
-        "_family", F.transform("template", lambda s, i: F.when(i == F.col("_spot"), "?").otherwise(s)))
-    family = ["host", "_spot", "_family"]
-    sums = branches.groupBy(*family).agg(F.sum("blocked").alias("_blocked"), F.sum("labelled").alias("_labelled"))
-    share, whole = F.col("blocked") / F.col("labelled"), F.col("_blocked") / F.col("_labelled")
-    error = F.sqrt(F.greatest(whole * (1 - whole), F.lit(0.0)) / F.col("labelled"))
-    alike = (F.col("labelled") > 0) & (F.abs(share - whole) <= MERGE_ERRORS * error)
-    merged = branches.where("labelled > 0").join(sums, family).where(alike).groupBy("host", "template").agg(
-        F.max(F.struct("_labelled", "_blocked")).alias("_merged"))
-    blocked, labelled = F.coalesce("_merged._blocked", "blocked"), F.coalesce("_merged._labelled", "labelled")
-    purity = (blocked + PRIOR_PAGES / 2) / (labelled + PRIOR_PAGES)
+    branches = templates.withColumn("_spot", F.explode(spots)).select(
+        "*", F.slice("template", 1, F.col("_spot")).alias("_before"), F.get("template", F.col("_spot")).alias("_segment"),
+        F.slice("template", F.col("_spot") + 2, F.greatest(F.size("template"), F.lit(1))).alias("_after"))
+    siblings, branch = ["host", "_spot", "_before"], ["host", "_spot", "_before", "_segment"]
+    together = branches.groupBy(*siblings, "_after").agg(F.sum("pages").alias("_there"))
+    whole = together.groupBy(*siblings).agg(F.sum("_there").alias("_all"))
+    own = branches.groupBy(*branch).agg(F.sum("pages").alias("_own"))
+    # Segments can be NULL for the empty path alone, which has no siblings to merge with.
+    shared = F.sum(F.least(F.col("pages") / F.col("_own"), F.col("_there") / F.col("_all")))
+    alike = (branches.join(own, branch).join(together, [*siblings, "_after"]).join(whole, siblings)
+             .groupBy(*branch).agg(shared.alias("_shared")).where(F.col("_shared") >= 1 - MERGE_DISTANCE))
+    merging = branches.join(alike.drop("_shared"), branch)
+    sums = merging.groupBy(*siblings, "_after").agg(F.sum("pages").alias("_pages"), F.sum("blocked").alias("_blocked"))
+    merged = merging.join(sums, [*siblings, "_after"]).groupBy("host", "template").agg(
+        F.max(F.struct("_pages", "_blocked")).alias("_merged"))
+    blocked, pages = F.coalesce("_merged._blocked", "blocked"), F.coalesce("_merged._pages", "pages")
+    purity = (blocked + PRIOR_PAGES / 2) / (pages + PRIOR_PAGES)
     return templates.join(merged, ["host", "template"], "left").select(
         "host", "template", purity.alias("purity"), (purity >= REJECT_FROM).alias("rejected"))
 
@@ -132,7 +137,7 @@ def judge_urls(pages: DataFrame, page_id: str, url: str, rules: Mapping[str, str
         F.count("_listed").alias("labelled")))
     tree = template_tree(forms)
     templates = forms.join(tree, ["host", "form"]).groupBy("host", "template").agg(
-        F.sum("blocked").alias("blocked"), F.sum("labelled").alias("labelled"))
+        F.sum("pages").alias("pages"), F.sum("blocked").alias("blocked"))
     learned = tree.join(template_verdicts(checkpointed(templates)), ["host", "template"])
     learned = learned.select("host", "form", F.concat(F.lit("/"), F.array_join("template", "/")).alias("template"), "purity", "rejected")
     verdict = F.coalesce(F.col("_listed"), F.when(F.col("rejected"), "block").otherwise("allow"))

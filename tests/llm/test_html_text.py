@@ -1,5 +1,8 @@
 from __future__ import annotations
 
+import time
+
+import pytest
 from pyspark.sql import functions as F
 
 from catalog_atlas.llm.html_text import extracted, main_text
@@ -39,6 +42,23 @@ def test_dense_text_beside_the_region_stays():
     assert main_text(f"<body>{page}</body>") == "\n\n".join(["Tides", lead, *body])
 
 
+def test_names_of_headings_and_sections_are_no_marks():
+    prose = "The tide comes in twice a day, and all the boats in the harbour rise with it to the wall."
+    for name in ("search", "related-work", "header-files", "share"):
+        page = f'<article><p>{prose}</p><h2 id="{name}">More</h2><p>{prose}</p><section id="{name}"><h3>Part</h3><p>{prose}</p></section></article>'
+        assert main_text(page) == "\n\n".join([prose, "More", prose, "Part", prose]), name
+    gone = '<section id="related"><ul>' + "<li><a href='/x'><b>x</b></a></li>" * 9 + "</ul></section>"
+    gone += f'<section id="comments"><p>{prose}</p></section><section class="related"><p>{prose}</p></section>'
+    assert main_text(f"<article><p>{prose}</p><p>{prose}</p>{gone}</article>") == f"{prose}\n\n{prose}"
+
+
+@pytest.mark.parametrize("page", ["<div>a" * 50_000, "<b>a" * 50_000, "<div>a</p></b>" * 50_000, "<div>" * 50_000 + "</i>a" * 50_000])
+def test_work_grows_with_the_page(page):
+    start = time.process_time()
+    assert main_text(page)
+    assert time.process_time() - start < 5
+
+
 def test_odd_pages(spark):
     pages = [None, "", "  ", "plain text", "<p>", "<article><p>cut off", "</div></p>a<br/>b", "<article>" + "<p>word</p>" * 5_000]
     table = spark.createDataFrame([(i, p, "t") for i, p in enumerate(pages)], "page_id long, html string, text string")

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import random
 import re
 from collections import Counter
 
@@ -59,6 +60,18 @@ def test_prose_in_any_language_stays(spark):
     assert kept >= set(range(8, 17)) and 17 not in kept
 
 
+def test_junk_goes_in_every_language(spark):
+    """The same symbols are no text, whatever language they are marked with. Rows are made up for this test."""
+    prose = ["The harbour is quiet in the morning", "All the boats of the village lie on the sand", "It was a long winter for them",
+             "On the hill a small house looks to the west", "The sea gave the people what they needed", "A dog waits at the gate for the children",
+             "Nobody knows who lit the lamp in the tower", "With the spring came the traders and their songs"]
+    rows = [(". ".join(random.Random(i).sample(prose, 8)) + ".", "en") for i in range(40)]
+    junk = " ".join(f"$${i}# |" for i in range(60))
+    rows += [(junk, lang) for lang in ("en", "xx", None)] + [(rows[0][0], "xx"), (rows[1][0], None)]
+    docs = spark.createDataFrame([(i, t, lang) for i, (t, lang) in enumerate(rows)], "doc_id long, text string, lang string")
+    assert {r.doc_id for r in quality.keep_good(docs, "text", "lang").collect()} == {*range(40), 43, 44}
+
+
 def test_filter_keeps_rows_as_they_are(corpus, empty_corpus, corpus_rows):
     kept = quality.keep_good(corpus, "text", "lang")
     assert kept.schema == corpus.schema

@@ -36,7 +36,9 @@ def _log_batch(out: str):
 def compact(spark: SparkSession, out: str) -> DataFrame:
     """The records table: records of the winning fetch of every page seen so far."""
     if not path_exists(spark, f"{out}/fetches"):
-        return spark.createDataFrame([], f"{', '.join(f'{c} string' for c in fp.RECORD_COLUMNS)}")
+        fields = ", ".join(f"{name} {kind}" for name, kind in fp.RECORD_FIELDS)
+        return spark.createDataFrame(
+            [], f"fetch_id long, run_id long, endpoint string, language string, page int, position int, {fields}")
     fetches = spark.read.parquet(f"{out}/fetches")
     winners = fetches.groupBy(*fp.PAGE_KEY).agg(
         F.max_by("fetch_id", F.struct("requested_at", "fetch_id")).alias("fetch_id"))

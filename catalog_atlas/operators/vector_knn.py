@@ -9,12 +9,13 @@ spread over ``blocks²/2`` tasks.
 
 Approximate mode: films are ordered by a random-hyperplane code (similar vectors get
 similar codes) and cut into consecutive windows of ``window`` films, twice with a
-half-window shift, for several independent hyperplane sets. Only films sharing a
-window are compared, so the work grows linearly with the catalog. Zero vectors are
-handled exactly: a zero vector lies at distance ``|v|`` from any vector ``v``, so the
-``k + 1`` lowest-id zero films (and, for zero films, the ``k + 1`` lowest-id films) are
-candidates of every film without computing anything; hyperplanes cannot rank those
-ties, which otherwise fill many neighbour lists.
+half-window shift, for several independent hyperplane sets. Films sharing a window are
+compared; the lists found so are then refined through neighbours of neighbours
+(``neighbour_descent``) until they hardly change, so both steps grow linearly with the
+catalog and the recall does not fall with its size. Films with equal vectors take part
+once and are expanded afterwards. The zero vector is handled exactly: it lies at distance
+``|v|`` from any vector ``v``, so it is every film's candidate, and its own neighbours are
+the shortest vectors.
 
 Ties: distances equal after rounding to 9 decimals go to the lower neighbour id.
 """
@@ -31,6 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from catalog_atlas.functions.geometry import tie_key
+from catalog_atlas.operators.neighbour_descent import refined
 from catalog_atlas.session import checkpointed, ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -145,44 +147,25 @@ def _norm(vector: str):
 
 
 def _zero_vector_pairs(vectors: DataFrame, k: int, key: str) -> DataFrame:
-    """Exact candidate pairs through zero vectors, from two lists of at most k + 1 ids."""
+    """Exact candidate pairs of the zero vector, which at most one row of ``vectors`` has."""
     normed = vectors.select(key, _norm("vector").alias("_n"))
-    zeros = [r[0] for r in normed.where(F.col("_n") == 0).orderBy(key).limit(k + 1).collect()]
-    lowest = [(r[0], r[1]) for r in normed.orderBy(key).limit(k + 1).collect()]
-    if not zeros:
-        return None
-    to_zero = normed.select(key, F.explode(F.array(*[F.lit(z) for z in zeros])).alias("neighbour_id"),
-                            F.col("_n").alias("distance"))
-    from_zero = normed.where(F.col("_n") == 0).select(
-        key, F.explode(F.array(*[F.struct(F.lit(i).alias("i"), F.lit(float(n)).alias("n"))
-                                 for i, n in lowest])).alias("_o")).select(
-        key, F.col("_o.i").alias("neighbour_id"), F.col("_o.n").alias("distance"))
-    pairs = to_zero.unionByName(from_zero)
-    return pairs.where(F.col(key) != F.col("neighbour_id"))
+    zero = normed.where(F.col("_n") == 0).select(F.col(key).alias("_zero"))
+    others = normed.where(F.col("_n") > 0)
+    shortest = others.orderBy(tie_key(F.col("_n")), key).limit(k)
+    return others.join(F.broadcast(zero)).select(key, F.col("_zero").alias("neighbour_id"), F.col("_n").alias("distance")).union(
+        shortest.join(F.broadcast(zero)).select("_zero", key, "_n"))
 
 
-def approximate_knn(vectors: DataFrame, k: int = N_NEIGHBORS - 1, key: str = "id",
-                    tables: int = 4, planes: int = 12, window: int = 64, seed: int = 42,
-                    rows_per_range: int = 200_000) -> DataFrame:
-    """Approximate ``k`` nearest other films, comparing films only within code-ordered windows.
-
-    For each hyperplane set the films are range-partitioned and sorted by their code,
-    and consecutive runs of ``window`` films inside a range form the comparison groups
-    (a second grid is shifted by half a window). All sets are processed by one shuffle
-    and one grouped kernel.
-    """
-    first = vectors.select(F.size("vector")).first()
-    if first is None:
-        return _rank(vectors.select(F.col(key), F.lit(None).cast("long").alias("neighbour_id"),
-                                    F.lit(None).cast("double").alias("distance")).limit(0), k, key, [])
-    dim, n = first[0], vectors.count()
+def _window_pairs(vectors: DataFrame, k: int, key: str, tables: int, planes: int, window: int, seed: int,
+                  rows_per_range: int) -> DataFrame:
+    """Best pairs among films that share a window of the order by some hyperplane code."""
+    dim, n = vectors.select(F.size("vector")).first()[0], vectors.count()
     ranges = max(1, math.ceil(n / rows_per_range))
     normals = np.stack([_hyperplanes(dim, planes, seed * 1000 + t) for t in range(tables)])
     base = checkpointed(vectors.select(key, "vector", _codes_udf(normals)(F.col("vector")).alias("_codes")))
-    groups = []
+    blocks = None
     for t in range(tables):
-        tie = F.xxhash64(F.col(key), F.lit(t))
-        ordered = (base.withColumn("_code", F.col("_codes")[t]).withColumn("_tie", tie)
+        ordered = (base.withColumn("_code", F.col("_codes")[t]).withColumn("_tie", F.xxhash64(F.col(key), F.lit(t)))
                    .repartitionByRange(ranges, "_code", "_tie", key)
                    .sortWithinPartitions("_code", "_tie", key))
         part = F.spark_partition_id()
@@ -190,15 +173,36 @@ def approximate_knn(vectors: DataFrame, k: int = N_NEIGHBORS - 1, key: str = "id
         tagged = ordered.select(key, "vector", part.alias("_part"), local.alias("_local"))
         for shift in (0, window // 2):
             w = F.floor((F.col("_local") + shift) / window).cast("long")
-            groups.append(tagged.select(
-                key, "vector",
-                F.concat_ws(":", F.lit(t), F.lit(shift), F.col("_part"), w).alias("_w")))
-    blocks = groups[0]
-    for more in groups[1:]:
-        blocks = blocks.unionByName(more)
+            group = tagged.select(key, "vector", F.concat_ws(":", F.lit(t), F.lit(shift), F.col("_part"), w).alias("_w"))
+            blocks = group if blocks is None else blocks.unionByName(group)
     blocks = blocks.withColumn("_b", F.lit(0)).withColumn("_lo", F.lit(0)).withColumn("_hi", F.lit(0))
-    pairs = _pairs_within(blocks, k, key, ["_w"]).drop("_w")
-    through_zero = _zero_vector_pairs(vectors, k, key)
-    if through_zero is not None:
-        pairs = pairs.unionByName(through_zero)
-    return _rank(pairs, k, key, [])
+    return _pairs_within(blocks, k, key, ["_w"]).drop("_w")
+
+
+def approximate_knn(vectors: DataFrame, k: int = N_NEIGHBORS - 1, key: str = "id",
+                    tables: int = 2, planes: int = 12, window: int = 64, seed: int = 42,
+                    rows_per_range: int = 50_000) -> DataFrame:
+    """Approximate ``k`` nearest other films: windows of similar codes, refined through neighbours' neighbours.
+
+    An empty table gives an empty result.
+    """
+    digest = [F.xxhash64("vector").alias("_h1"), F.xxhash64(F.lit(1), "vector").alias("_h2")]
+    films = checkpointed(vectors.select(F.col(key).alias("id"), "vector", *digest))
+    same = Window.partitionBy("_h1", "_h2").orderBy("id")
+    # Of equal vectors, only the k + 1 lowest ids can be anyone's neighbours; the lowest stands for all.
+    lowest = checkpointed(films.select("id", "_h1", "_h2", F.row_number().over(same).alias("_m")).where(F.col("_m") <= k + 1))
+    first = lowest.where("_m = 1").select(F.col("id").alias("first"), "_h1", "_h2")
+    distinct = checkpointed(films.join(first, films["id"] == first["first"], "left_semi").select("id", "vector"))
+    nonzero = distinct.where(_norm("vector") > 0)
+    near = _zero_vector_pairs(distinct, k, "id")
+    if not nonzero.isEmpty():
+        start = _window_pairs(nonzero, k, "id", tables, planes, window, seed, rows_per_range)
+        near = near.unionByName(refined(nonzero, start, k))
+    near = near.union(distinct.select("id", "id", F.lit(0.0)))
+    members = lowest.join(first, ["_h1", "_h2"]).select(F.col("first").alias("neighbour_id"), F.col("id").alias("member"))
+    best = Window.partitionBy("id").orderBy(tie_key(F.col("distance")), "member")
+    listed = near.join(members, "neighbour_id").withColumn("_r", F.row_number().over(best)).where(F.col("_r") <= k + 1).select(
+        F.col("id").alias("first"), F.col("member").alias("neighbour_id"), "distance")
+    pairs = films.select("id", "_h1", "_h2").join(first, ["_h1", "_h2"]).join(checkpointed(listed), "first").where(
+        F.col("id") != F.col("neighbour_id"))
+    return _rank(pairs.select(F.col("id").alias(key), "neighbour_id", "distance"), k, key, [])

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from catalog_atlas.operators import catalog as cat
 from catalog_atlas.operators.catalog_changes import catalog_changes
 from catalog_atlas.operators.film_state import CATALOG_VALUES, current_state, merge_state
+from catalog_atlas.operators.map_tiles import scatter_tiles
 from catalog_atlas.plans.sql_common import CATALOG_CTE, FILM_STATE_CTE, PARSED_DATE
 from catalog_atlas.session import job_dir, materialize
 from catalog_atlas.sources import table_store, tables
@@ -177,6 +178,29 @@ SELECT id, x, y, cluster, category, title, release_date, vote_average FROM mappe
 """
 
 
+def scatter_tiles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the scatter plot of the stand-in map as tiles, one folder per zoom level."""
+    out = job_dir(spark, tables_dir, "scatter_tiles")
+    tiles = scatter_tiles(mapped_catalog(spark, tables_dir))
+    tiles.repartition("zoom", "tile_x").write.mode("overwrite").partitionBy("zoom").parquet(out)
+    return spark.read.parquet(out).select(tiles.columns)
+
+
+# Cuts every level from the films themselves instead of adding up the finest one.
+SCATTER_TILES_SQL = f"""
+WITH {CATALOG_CTE},
+spans AS (SELECT min(x) AS x0, max(x) - min(x) AS dx, min(y) AS y0, max(y) - min(y) AS dy FROM mapped),
+placed AS (SELECT m.*, CASE WHEN dx = 0 THEN 0 ELSE round((x - x0) / dx, 9) END AS u,
+                  CASE WHEN dy = 0 THEN 0 ELSE round((y - y0) / dy, 9) END AS v FROM mapped m, spans),
+tiled AS (SELECT p.*, zoom::INT AS zoom, least(floor(u * 2 ** zoom), 2 ** zoom - 1)::INT AS tile_x,
+                 least(floor(v * 2 ** zoom), 2 ** zoom - 1)::INT AS tile_y FROM placed p, range(10) z(zoom))
+SELECT zoom, tile_x, tile_y, cluster, category,
+       count(*) OVER (PARTITION BY zoom, tile_x, tile_y, cluster, category) AS films,
+       id, x, y, title, release_date, vote_average
+FROM tiled QUALIFY row_number() OVER (PARTITION BY zoom, tile_x, tile_y, cluster, category ORDER BY pos) = 1
+"""
+
+
 def duplicate_titles(catalog_df: DataFrame) -> DataFrame:
     """Titles held by two or more films, with the film a title lookup would start from."""
     return (

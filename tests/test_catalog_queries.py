@@ -16,6 +16,7 @@ CASES = [
     (q.catalog_by_locale_job, q.CATALOG_BY_LOCALE_SQL, ["language", "id"]),
     (q.attach_coordinates_job, q.ATTACH_COORDINATES_SQL, ["id"]),
     (q.scatter_table_job, q.SCATTER_TABLE_SQL, ["id"]),
+    (q.scatter_tiles_job, q.SCATTER_TILES_SQL, ["zoom", "tile_x", "tile_y", "cluster", "category"]),
     (q.duplicate_titles_job, q.DUPLICATE_TITLES_SQL, ["title"]),
 ]
 

@@ -15,6 +15,7 @@ from catalog_atlas.operators.film_state import CATALOG_VALUES, current_state
 from catalog_atlas.operators.layout import pca_layout, umap_layout
 from catalog_atlas.operators.placement import place_films
 from catalog_atlas.operators.recommend import map_neighbours
+from catalog_atlas.operators.spectral import spectral_layout
 from catalog_atlas.operators.vector_knn import N_NEIGHBORS, approximate_knn, exact_knn
 from catalog_atlas.plans.catalog_queries import attach_coordinates, catalog, mapped_catalog
 from catalog_atlas.plans.text_queries import catalog_tfidf, run_tfidf
@@ -58,6 +59,12 @@ def pca_layout_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pca_layout(catalog_vectors(spark, tables_dir))
 
 
+def spectral_layout_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Start positions from the neighbour graph itself: joined films lie close together."""
+    vectors = catalog_vectors(spark, tables_dir)
+    return spectral_layout(vectors.select("id"), fuzzy_graph(exact_knn(vectors), N_NEIGHBORS))
+
+
 def learned_layout(vectors: DataFrame, seed: int = SEED, approximate: bool = False) -> DataFrame:
     """UMAP-style positions for the vectors: graph, PCA start, optimisation."""
     graph = fuzzy_graph(neighbour_graph(vectors, approximate), N_NEIGHBORS)

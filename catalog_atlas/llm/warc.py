@@ -17,6 +17,7 @@ import base64
 import gzip
 import hashlib
 import io
+import math
 import uuid
 from collections.abc import Iterator
 
@@ -29,6 +30,8 @@ from pyspark.sql import functions as F
 from catalog_atlas.session import ship_with_tasks
 
 INDEX = "page_id long, file string, offset long, length long, url string, payload_digest string"
+#: Compressed bytes that one task reads back, about.
+TASK_BYTES = 16 * 1024 * 1024
 #: Ranges closer than this are read at once, up to so many bytes.
 READ_GAP, READ_BYTES = 64 * 1024, 16 * 1024 * 1024
 _BASE16, _BASE32 = "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
@@ -41,11 +44,12 @@ def digest(payload: Column) -> Column:
 
 
 def with_originals(pages: DataFrame, least_bytes: int = 0) -> DataFrame:
-    """Add ``payload_digest`` and ``refers_to``: the largest id with the same payload, NULL for that page itself.
+    """``page_id, url, html, payload_digest, refers_to`` of every page; the last is the largest id with the same payload, NULL for that page itself.
 
     Payloads of fewer than ``least_bytes`` bytes are never shared. Only ids and digests
-    are grouped; ``html`` moves once, by page id.
+    are grouped; ``html`` moves once, by page id. Other columns of ``pages`` are left out.
     """
+    pages = pages.select("page_id", "url", "html")
     payload = F.coalesce(F.col("html"), F.lit("")).cast("binary")
     marks = pages.select("page_id", digest(payload).alias("payload_digest"), F.octet_length(payload).alias("_bytes"))
     shared = marks.where(F.col("_bytes") >= least_bytes).groupBy("payload_digest").agg(
@@ -151,8 +155,10 @@ def read_records(index: DataFrame, folder: str, payloads: bool = True) -> DataFr
         name = base64.b32encode(hashlib.sha1(payload).digest()).decode()
         return page_id, "response", name, len(payload), None, payload.decode() if payloads else None
 
-    # Sorted by place, so that a task's records lie next to each other in few files.
-    placed = index.select("page_id", "file", "offset", "length").repartitionByRange("file", "offset")
+    # Sorted by place, so that a task's records lie next to each other in few files. The index is small
+    # beside the archives, so the number of tasks follows from the bytes to read, not from its own size.
+    tasks = math.ceil((index.agg(F.sum("length")).first()[0] or 1) / TASK_BYTES)
+    placed = index.select("page_id", "file", "offset", "length").repartitionByRange(tasks, "file", "offset")
     return placed.sortWithinPartitions("file", "offset").mapInPandas(
         read, "page_id long, record_type string, payload_digest string, payload_bytes long, refers_to long, html string")
 

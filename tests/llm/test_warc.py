@@ -43,6 +43,23 @@ def test_small_payloads_can_stay_apart(spark):
     assert found == {1: None, 2: None, 3: 4, 4: None}
 
 
+def test_columns_with_clashing_names(spark):
+    pages = spark.createDataFrame([(1, "u", "ab", 7, "x", 0), (2, "v", "ab", 8, "y", 0)],
+                                  "page_id long, url string, html string, refers_to long, payload_digest string, _page int")
+    folder = scratch_dir(spark, "warc-test")
+    index = checkpointed(warc.write_archives(warc.with_originals(pages), folder))
+    assert {r.page_id: r.refers_to for r in warc.read_records(index, folder).collect()} == {1: 2, 2: None}
+
+
+def test_reading_back_uses_a_task_for_so_many_bytes(spark, monkeypatch):
+    folder = scratch_dir(spark, "warc-test")
+    pages = spark.createDataFrame([(i, "u", f"page {i}") for i in range(100)], "page_id long, url string, html string")
+    index = checkpointed(warc.write_archives(warc.with_originals(pages), folder))
+    monkeypatch.setattr(warc, "TASK_BYTES", index.agg({"length": "sum"}).first()[0] // 5)
+    found = warc.read_records(index, folder)
+    assert found.rdd.getNumPartitions() >= 5 and found.count() == 100
+
+
 def test_empty_table(spark):
     folder = scratch_dir(spark, "warc-test")
     index = checkpointed(warc.write_archives(warc.with_originals(spark.createDataFrame([], SCHEMA)), folder))

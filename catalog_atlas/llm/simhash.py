@@ -127,4 +127,4 @@ def keep_first(docs: DataFrame, doc_id: str, text: str, shingle_words: int = 3,
     """
     found = near_duplicates(docs, F.col(doc_id), F.col(text), shingle_words, distance)
     first = found.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_kept")).distinct()
-    return docs.join(first, F.col(doc_id).eqNullSafe(F.col("_kept")), "left_semi")
+    return docs.join(first, docs[doc_id].eqNullSafe(first["_kept"]), "left_semi")

@@ -69,3 +69,11 @@ def test_one_of_each_group_stays(corpus, empty_corpus, corpus_rows):
     assert kept.schema == corpus.schema
     assert {r.doc_id for r in kept.collect()} == set(component.values())
     assert simhash.keep_first(empty_corpus, "doc_id", "text").count() == 0
+
+
+def test_first_of_each_group_with_clashing_column_names(spark):
+    text = "the same few words stand in both of these rows"
+    docs = spark.createDataFrame([(1, text, 5, 9), (2, text, 1, 9), (3, "something else altogether", 2, 9)],
+                                 "doc_id long, text string, _kept int, component_id int")
+    kept = simhash.keep_first(docs, "doc_id", "text")
+    assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [1, 3]

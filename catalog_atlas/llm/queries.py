@@ -55,7 +55,7 @@ def archive_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dedup_document_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All documents without the later copies of repeated passages of 50 words or more."""
+    """All documents without the later copies of repeated runs of whole lines with 50 words or more."""
     return line_dedup.dedup_lines(read_table(spark, tables_dir, "documents"), "doc_id", "text", removed="n_removed_lines")
 
 

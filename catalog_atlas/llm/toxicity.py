@@ -42,7 +42,6 @@ FEATURES = ["listed", "learned", "distinct", "near_you", "capitals", "marks", "o
 STEMS = (5, 6)
 #: A learned term is in this many toxic documents besides the one at hand, and is so many times likelier there.
 MIN_TOXIC_DOCS, MIN_ODDS = 3, 20.0
-MAX_TERMS = 20_000
 #: Words whose marks a task remembers; beyond that it forgets them all and starts anew.
 REMEMBERED = 400_000
 _TOKEN = re.compile(r"[^\W_]+(?:[*@$!'’][^\W_]+)*")
@@ -103,7 +102,8 @@ def features_of(text: str | None, known: WordMarks) -> tuple[float, ...]:
 def learn_lexicon(labelled: DataFrame) -> tuple[Lexicon, int, int]:
     """Terms with their numbers of toxic and clean documents, and how many of each there are.
 
-    ``labelled`` has ``text`` and ``label``. Only terms that could ever pass are returned.
+    ``labelled`` has ``text`` and ``label`` and is a sample of bounded size. All its terms
+    that could ever pass are returned.
     """
     ship_with_tasks(__name__)
 
@@ -119,15 +119,14 @@ def learn_lexicon(labelled: DataFrame) -> tuple[Lexicon, int, int]:
     counts = labelled.select("text", "label").mapInArrow(terms, "term string, label int").groupBy("term").agg(
         F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean"))
     odds = ((F.col("toxic") + 0.5) / (toxic + 1)) / ((F.greatest(F.col("clean") - 1, F.lit(0)) + 0.5) / (clean + 1))
-    rows = counts.where((F.col("toxic") >= MIN_TOXIC_DOCS) & (odds >= MIN_ODDS)).orderBy(
-        F.desc("toxic"), "clean", "term").limit(MAX_TERMS).collect()
+    rows = counts.where((F.col("toxic") >= MIN_TOXIC_DOCS) & (odds >= MIN_ODDS)).collect()
     return {r["term"]: (r["toxic"], r["clean"]) for r in rows}, toxic, clean
 
 
 def with_features(docs: DataFrame, text: str, own: Column, lexicon: tuple[Lexicon, int, int]) -> DataFrame:
     """Add ``features``; ``own`` is the label of documents that the lexicon was learned from."""
     ship_with_tasks(__name__)
-    shared = docs.sparkSession.sparkContext.broadcast(lexicon)  # at most MAX_TERMS entries
+    shared = docs.sparkSession.sparkContext.broadcast(lexicon)  # terms of a bounded sample
 
     known: dict[int | None, WordMarks] = {}  # filled in each task
 

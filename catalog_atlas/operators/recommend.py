@@ -46,7 +46,7 @@ def candidate_pool(mapped: DataFrame, category: str = RECENT) -> DataFrame:
     """Catalog rows that may be recommended, in the column layout of the plane search."""
     return mapped.where(F.col("category") == category).select(
         F.col("id").alias("c_key"), F.col("x").alias("c_x"), F.col("y").alias("c_y"),
-        F.col("pos").alias("c_order"), F.col("title").alias("c_title"),
+        F.col("pos").alias("c_order"), F.col("title").alias("c_title"), F.col("title").alias("c_skip"),
         F.col("cluster").alias("c_cluster"))
 
 
@@ -65,10 +65,9 @@ def resolve_seeds(requests: DataFrame, mapped: DataFrame) -> DataFrame:
 def closest_by_title(titles: DataFrame, mapped: DataFrame) -> DataFrame:
     """Closest eligible recent film for each distinct title in ``titles`` (column ``title``)."""
     seeds = titles.join(seeds_by_title(mapped), "title").select(
-        F.col("title").alias("s_key"), F.col("title").alias("s_title"),
+        F.col("title").alias("s_key"), F.col("title").alias("s_skip"),
         F.col("x").alias("s_x"), F.col("y").alias("s_y"))
-    best = nearest_on_plane(seeds, candidate_pool(mapped), k=1,
-                            exclude=F.col("c_title") == F.col("s_title"))
+    best = nearest_on_plane(seeds, candidate_pool(mapped), k=1)
     return best.select(F.col("s_key").alias("title"), F.col("c_key").alias("match_id"),
                        F.col("c_title").alias("match_title"), "distance",
                        F.col("c_cluster").alias("match_cluster"))
@@ -109,10 +108,13 @@ def unmatched_titles(requests: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def closest_recent_all(mapped: DataFrame) -> DataFrame:
     """For every catalog film, the nearest recent film other than itself with another title."""
-    seeds = mapped.select(F.col("id").alias("s_key"), F.col("title").alias("s_title"),
+    # A film without a title differs from all others, but not from itself.
+    same = F.struct("title", F.when(F.col("title").isNull(), F.col("id")).alias("id"))
+    seeds = mapped.select(F.col("id").alias("s_key"), same.alias("s_skip"),
                           F.col("x").alias("s_x"), F.col("y").alias("s_y"))
-    exclude = (F.col("c_key") == F.col("s_key")) | (F.col("c_title") == F.col("s_title"))
-    best = nearest_on_plane(seeds, candidate_pool(mapped), k=1, exclude=exclude)
+    pool = candidate_pool(mapped).withColumn("c_skip", F.struct(
+        F.col("c_title").alias("title"), F.when(F.col("c_title").isNull(), F.col("c_key")).alias("id")))
+    best = nearest_on_plane(seeds, pool, k=1)
     return mapped.select(F.col("id")).join(
         best.select(F.col("s_key").alias("id"), F.col("c_key").alias("match_id"), "distance"),
         "id", "left")
@@ -121,19 +123,19 @@ def closest_recent_all(mapped: DataFrame) -> DataFrame:
 def recent_top_k(mapped: DataFrame, k: int = 5) -> DataFrame:
     """For every popular film, its ``k`` nearest recent films with another title, ranked."""
     seeds = mapped.where(F.col("category") == POPULAR).select(
-        F.col("id").alias("s_key"), F.col("title").alias("s_title"),
+        F.col("id").alias("s_key"), F.col("title").alias("s_skip"),
         F.col("x").alias("s_x"), F.col("y").alias("s_y"))
-    best = nearest_on_plane(seeds, candidate_pool(mapped), k=k,
-                            exclude=F.col("c_title") == F.col("s_title"))
+    best = nearest_on_plane(seeds, candidate_pool(mapped), k=k)
     return best.select(F.col("s_key").alias("id"), F.col("rank").cast("int").alias("rank"),
                        F.col("c_key").alias("match_id"), "distance")
 
 
 def map_neighbours(points: DataFrame, k: int = 14) -> DataFrame:
     """The ``k`` nearest other films of every film on the map, ties to the lower id."""
-    seeds = points.select(F.col("id").alias("s_key"), F.col("x").alias("s_x"), F.col("y").alias("s_y"))
-    cands = points.select(F.col("id").alias("c_key"), F.col("x").alias("c_x"),
+    seeds = points.select(F.col("id").alias("s_key"), F.col("id").alias("s_skip"),
+                          F.col("x").alias("s_x"), F.col("y").alias("s_y"))
+    cands = points.select(F.col("id").alias("c_key"), F.col("id").alias("c_skip"), F.col("x").alias("c_x"),
                           F.col("y").alias("c_y"), F.col("id").alias("c_order"))
-    best = nearest_on_plane(seeds, cands, k=k, exclude=F.col("c_key") == F.col("s_key"))
+    best = nearest_on_plane(seeds, cands, k=k)
     return best.select(F.col("s_key").alias("id"), F.col("rank").cast("int").alias("rank"),
                        F.col("c_key").alias("neighbour_id"), "distance")

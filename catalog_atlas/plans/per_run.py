@@ -65,10 +65,9 @@ def answer_runs(mapped: DataFrame, requests: DataFrame, pages: DataFrame) -> Dat
     unknown = asked.alias("a").join(reached.alias("r"), (F.col("a.title") == F.col("r.title"))
                                     & F.col("a._loc").eqNullSafe(F.col("r._loc")), "left_anti")
     not_found = unknown.groupBy(F.col("title").alias("input_title")).agg(F.sum("n_requests").alias("n_requests"))
-    plane_seeds = seeds.select("run_id", F.col("title").alias("s_key"), F.col("title").alias("s_title"),
+    plane_seeds = seeds.select("run_id", F.col("title").alias("s_key"), F.col("title").alias("s_skip"),
                                F.col("sx").alias("s_x"), F.col("sy").alias("s_y"))
-    best = nearest_on_plane(plane_seeds, _pool(mapped), k=1, exclude=F.col("c_title") == F.col("s_title"),
-                            group_cols=RUN)
+    best = nearest_on_plane(plane_seeds, _pool(mapped), k=1, group_cols=RUN)
     joined = seeds.join(best.select("run_id", F.col("s_key").alias("title"), "c_key", "c_title",
                                     "distance", "c_cluster"), ["run_id", "title"], "left")
     answered = joined.select(
@@ -82,7 +81,8 @@ def answer_runs(mapped: DataFrame, requests: DataFrame, pages: DataFrame) -> Dat
 def _pool(mapped: DataFrame) -> DataFrame:
     return mapped.where(F.col("category") == "recent").select(
         "run_id", F.col("id").alias("c_key"), F.col("x").alias("c_x"), F.col("y").alias("c_y"),
-        F.col("pos").alias("c_order"), F.col("title").alias("c_title"), F.col("cluster").alias("c_cluster"))
+        F.col("pos").alias("c_order"), F.col("title").alias("c_title"), F.col("title").alias("c_skip"),
+        F.col("cluster").alias("c_cluster"))
 
 
 def recommend_per_run(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:

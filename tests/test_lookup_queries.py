@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from catalog_atlas.operators import kmeans
 from catalog_atlas.operators import recommend as rec
-from catalog_atlas.operators.plane_knn import nearest_on_plane
+from catalog_atlas.operators.plane_knn import nearest_on_plane, pairs_to_compare
 from catalog_atlas.plans import cluster_queries as cq
 from catalog_atlas.plans import lookup_queries as lq
 from tests.conftest import check_against_sql
@@ -103,6 +103,39 @@ def test_plane_knn_matches_brute_force(spark):
     assert [(r.id, r.rank, r.neighbour_id) for r in got] == expected
 
 
+def _plane(spark, seeds, cands):
+    """Seeds and candidates as ``(key, x, y, skip)``; candidates rank by key."""
+    s = spark.createDataFrame(seeds, "s_key long, s_x double, s_y double, s_skip string")
+    c = spark.createDataFrame(cands, "c_key long, c_x double, c_y double, c_skip string")
+    return s, c.withColumn("c_order", F.col("c_key"))
+
+
+def test_far_seeds_visit_few_cells(spark):
+    rng = np.random.default_rng(3)
+    cands = [(i, float(x), float(y), None) for i, (x, y) in enumerate(rng.uniform(0, 1, (20_000, 2)))]
+    seeds = [(i, float(x) + 1e4, float(y), None) for i, (x, y) in enumerate(rng.uniform(0, 1, (300, 2)))]
+    s, c = _plane(spark, seeds, cands)
+    assert pairs_to_compare(s, c, k=1).count() < 300 * 1000
+    pts = np.array([p[1:3] for p in cands])
+    got = {r.s_key: r.c_key for r in nearest_on_plane(s, c, k=1).collect()}
+    for i, x, y, _ in seeds:
+        d = np.round(np.sqrt((pts[:, 0] - x) ** 2 + (pts[:, 1] - y) ** 2), 9)
+        assert got[i] == int(np.argmin(d))
+
+
+def test_candidates_at_one_point_and_skipped_keys(spark):
+    # Most candidates share a point and a key; the seeds that skip that key look past them.
+    cands = [(i, 1.0, 1.0, "hot" if i % 50 else None) for i in range(3000)]
+    cands += [(3000 + i, 2.0 + i, 1.0, "other") for i in range(5)]
+    seeds = [(0, 1.0, 1.0, "hot"), (1, 0.0, 0.0, "other"), (2, 9.0, 9.0, None), (3, None, 1.0, "hot")]
+    s, c = _plane(spark, seeds, cands)
+    assert pairs_to_compare(s, c, k=3).count() < 100
+    got = {}
+    for r in nearest_on_plane(s, c, k=3).orderBy("s_key", "rank").collect():
+        got.setdefault(r.s_key, []).append(r.c_key)
+    assert got == {0: [0, 50, 100], 1: [0, 1, 2], 2: [3004, 3003, 3002]}
+
+
 def test_plane_knn_without_candidates(spark):
     seeds = spark.createDataFrame([(1, 0.0, 0.0)], "s_key long, s_x double, s_y double")
     cands = spark.createDataFrame([], "c_key long, c_x double, c_y double, c_order int")

@@ -12,7 +12,7 @@ so equal distances resolve as a first-match scan would.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -62,7 +62,8 @@ def _descend(seen: DataFrame, candidates: DataFrame, level: int, k: int, g: list
     """From the cells that seeds see at one level to those at the next that can hold their answers."""
     cells = candidates.groupBy(*g, *_at_level(level)).agg(
         F.count(F.lit(1)).alias("_n"), F.min("c_x").alias("_x0"), F.max("c_x").alias("_x1"),
-        F.min("c_y").alias("_y0"), F.max("c_y").alias("_y1"))
+        F.min("c_y").alias("_y0"), F.max("c_y").alias("_y1"),
+        F.min("c_core").alias("_core0"), F.max("c_core").alias("_core1"))
     inner = cells.withColumn("_px", F.shiftright("_gx", 2)).withColumn("_py", F.shiftright("_gy", 2))
     step = seen.join(inner, [*g, "_px", "_py"]).drop("_px", "_py")
     eligible = F.col("_n")
@@ -76,7 +77,8 @@ def _descend(seen: DataFrame, candidates: DataFrame, level: int, k: int, g: list
     most = F.sqrt(F.pow(F.greatest(F.abs(x - F.col("_x0")), F.abs(x - F.col("_x1"))), 2)
                   + F.pow(F.greatest(F.abs(y - F.col("_y0")), F.abs(y - F.col("_y1"))), 2))
     step = (step.withColumn("_eligible", eligible).where(F.col("_eligible") > 0)
-            .withColumn("_least", least).withColumn("_most", most))
+            .withColumn("_least", F.greatest(least, "s_core", "_core0"))
+            .withColumn("_most", F.greatest(most, "s_core", "_core1")))
     by_seed = Window.partitionBy(*g, "s_key")
     reached = F.sum("_eligible").over(by_seed.orderBy("_most").rangeBetween(Window.unboundedPreceding, 0))
     step = step.withColumn("_reached", reached)
@@ -84,7 +86,7 @@ def _descend(seen: DataFrame, candidates: DataFrame, level: int, k: int, g: list
     step = step.withColumn("_within", F.least("_within", enough))  # ignores NULL: too few in sight
     near = step.where(F.col("_within").isNull() | (F.col("_least") <= F.col("_within") * (1 + 1e-12) + _TIE_MARGIN))
     return (near.withColumn("_open", (F.col("_n") > leaf_rows) & F.lit(level < _LEVELS))
-            .drop("_n", "_x0", "_x1", "_y0", "_y1", "_skipped", "_eligible", "_least", "_most", "_reached"))
+            .drop("_n", "_x0", "_x1", "_y0", "_y1", "_core0", "_core1", "_skipped", "_eligible", "_least", "_most", "_reached"))
 
 
 def pairs_to_compare(seeds: DataFrame, candidates: DataFrame, k: int, group_cols: Sequence[str] = (),
@@ -92,6 +94,8 @@ def pairs_to_compare(seeds: DataFrame, candidates: DataFrame, k: int, group_cols
     """Every seed with the candidates that can be among its best ``k``, and some more; None without candidates."""
     g = list(group_cols)
     skip = "s_skip" in seeds.columns
+    if "s_core" not in seeds.columns:
+        seeds, candidates = seeds.withColumn("s_core", F.lit(0.0)), candidates.withColumn("c_core", F.lit(0.0))
     placed = candidates.where(F.col("c_x").isNotNull() & F.col("c_y").isNotNull())
     placed = _with_cells(checkpointed(_first_at_each_point(placed, k, g, ["c_skip"] if skip else [])))
     if placed is None:
@@ -111,12 +115,15 @@ def pairs_to_compare(seeds: DataFrame, candidates: DataFrame, k: int, group_cols
     return pairs.where(~F.coalesce(F.col("s_skip") == F.col("c_skip"), F.lit(False))) if skip else pairs
 
 
-def nearest_on_plane(seeds: DataFrame, candidates: DataFrame, k: int, group_cols: Sequence[str] = ()) -> DataFrame:
+def nearest_on_plane(seeds: DataFrame, candidates: DataFrame, k: int, group_cols: Sequence[str] = (),
+                     rank_by: Callable[[Column], Column] = tie_key) -> DataFrame:
     """Top ``k`` candidates per seed by Euclidean distance on the plane.
 
     ``seeds`` needs ``s_key``, ``s_x``, ``s_y``; ``candidates`` needs ``c_key``, ``c_x``, ``c_y``
     and ``c_order``, the tie-break after the rounded distance. With ``s_skip`` and ``c_skip``, a seed
-    passes over candidates whose ``c_skip`` equals its ``s_skip``; NULL equals nothing. Returns every
+    passes over candidates whose ``c_skip`` equals its ``s_skip``; NULL equals nothing.
+    With ``s_core`` and ``c_core``, a distance is at least as large as both; candidates at one point
+    share their core. ``rank_by`` turns distances into the values that are compared. Returns every
     ``s_*`` and ``c_*`` column plus ``distance`` and ``rank`` (1..k); seeds without any eligible
     candidate, or without a point, have no rows. With ``group_cols`` (present in both inputs) seeds
     only meet candidates of their own group, and ``s_key`` need only be unique per group.
@@ -126,8 +133,8 @@ def nearest_on_plane(seeds: DataFrame, candidates: DataFrame, k: int, group_cols
     pairs = pairs_to_compare(seeds, candidates, k, g)
     if pairs is None:
         return _empty_result(seeds, candidates.drop(*g))
-    distance = euclidean_distance(F.col("s_x"), F.col("s_y"), F.col("c_x"), F.col("c_y"))
-    best = Window.partitionBy(*g, "s_key").orderBy(tie_key(F.col("distance")), "c_order")
+    distance = F.greatest(euclidean_distance(F.col("s_x"), F.col("s_y"), F.col("c_x"), F.col("c_y")), "s_core", "c_core")
+    best = Window.partitionBy(*g, "s_key").orderBy(rank_by(F.col("distance")), "c_order")
     return (pairs.withColumn("distance", distance).withColumn("rank", F.row_number().over(best))
             .where(F.col("rank") <= k))
 

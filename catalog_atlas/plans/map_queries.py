@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 
 from catalog_atlas.operators import kmeans, text
 from catalog_atlas.operators.catalog import CATALOG_COLUMNS, catalog_from_state, data_year
+from catalog_atlas.operators.density_clusters import density_clusters
 from catalog_atlas.operators.fuzzy import fuzzy_graph
 from catalog_atlas.operators.film_state import CATALOG_VALUES, current_state
 from catalog_atlas.operators.layout import pca_layout, umap_layout
@@ -127,6 +128,11 @@ def map_catalog_job(spark: SparkSession, tables_dir: str) -> DataFrame:
                        job_dir(spark, tables_dir, "map"))
 
 
+def density_clusters_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """As many clusters as the learned map has, instead of ten; stragglers belong to none."""
+    return density_clusters(map_catalog_job(spark, tables_dir))
+
+
 #: Films landed from here on find a map that stands.
 MAP_FITTED_AT = datetime(2026, 7, 1, tzinfo=timezone.utc)
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 PACKAGE_FOLDER = "catalog_atlas"
 # Version of the layout of stored outputs and stream checkpoints. Raise it when a
 # stored format changes, so resumable jobs never pick up files of an older layout.
-STORAGE_LAYOUT = "layout-2"
+STORAGE_LAYOUT = "layout-3"
 
 
 def ship_with_tasks(module_name: str) -> None:

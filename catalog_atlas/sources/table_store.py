@@ -69,9 +69,3 @@ def write_version(df: DataFrame, table: str, version: int) -> DataFrame:
     path = version_path(table, version)
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
-
-
-def read_latest_before(spark: SparkSession, table: str, version: int) -> DataFrame | None:
-    """The newest committed version strictly below ``version``, or None."""
-    older = [v for v in committed_versions(spark, table) if v < version]
-    return spark.read.parquet(version_path(table, older[-1])) if older else None

@@ -9,17 +9,19 @@ from catalog_atlas.sources.table_store import path_exists
 
 #: Files count as new however old their modification time is; the source's own limit is a week.
 ANY_AGE = "36500d"
+#: Size of the files that one micro-batch takes in: the backlog of a first start comes in few batches.
+BATCH_BYTES = 1 << 30
 
 
-def table_stream(spark: SparkSession, tables_dir: str, name: str, max_files: int = 1) -> DataFrame:
-    """Stream the files of one table, oldest first, a few files per micro-batch.
+def table_stream(spark: SparkSession, tables_dir: str, name: str, max_bytes: int = BATCH_BYTES) -> DataFrame:
+    """Stream the files of one table, oldest first, about ``max_bytes`` and at least one file per micro-batch.
 
     A table is either ``<name>.parquet`` inside ``tables_dir`` or a folder of that name
     holding parquet files; new files landing there are picked up by later batches.
     """
     folder = f"{tables_dir.rstrip('/')}/{name}.parquet"
     schema = spark.read.parquet(folder).schema
-    reader = (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
+    reader = (spark.readStream.schema(schema).option("maxBytesPerTrigger", max_bytes)
               .option("latestFirst", "false").option("maxFileAge", ANY_AGE))
     if path_exists(spark, f"{folder}/_SUCCESS") or _is_dir(spark, folder):
         return reader.parquet(folder)

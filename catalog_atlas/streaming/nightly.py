@@ -18,8 +18,6 @@ from catalog_atlas.sources import table_store, tables
 from catalog_atlas.streaming.film_state import maintain_state
 from catalog_atlas.streaming.lookups import answer_stream
 
-#: Files taken in at once: all that landed, within reason.
-FILES_AT_ONCE = 1_000
 _NO_FILMS = ("pos int, id long, title string, overview string, release_date date, vote_average double, "
              "category string, x double, y double, cluster int")
 
@@ -37,6 +35,6 @@ def current_map(spark: SparkSession, tables_dir: str, out: str) -> DataFrame:
 
 def refresh_from_streams(spark: SparkSession, tables_dir: str, out: str) -> DataFrame:
     """Refresh state, catalog, map and scatter table, answer the new requests and return all answers."""
-    maintain_state(spark, tables_dir, f"{out}/state", f"{out}/_films", max_files=FILES_AT_ONCE)
+    maintain_state(spark, tables_dir, f"{out}/state", f"{out}/_films")
     mapped = current_map(spark, tables_dir, out)
-    return answer_stream(spark, tables_dir, mapped, f"{out}/answers", f"{out}/_requests", max_files=FILES_AT_ONCE)
+    return answer_stream(spark, tables_dir, mapped, f"{out}/answers", f"{out}/_requests")

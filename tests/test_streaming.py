@@ -52,6 +52,18 @@ def test_state_and_catalog_survive_restart(spark, source, tmp_path):
     assert_same_rows(got_cat, expected_cat, ["id"])
 
 
+def test_backlog_rewrites_the_state_once(spark, sf_small, tmp_path):
+    landed, out = str(tmp_path / "landed"), str(tmp_path / "out")
+    for upto in (3, 5):
+        land(sf_small, landed, "film_versions", 5, upto)
+        maintain_state(spark, landed, f"{out}/state", f"{out}/ckpt", catalog_table=f"{out}/catalog", max_bytes=1)
+    assert table_store.committed_versions(spark, f"{out}/state_changes") == [1, 2, 3, 4, 5]
+    assert table_store.committed_versions(spark, f"{out}/state") == [3, 5]
+    expected = current_state(spark.read.parquet(f"{sf_small}/film_versions.parquet")).select(*STATE_COLUMNS).toPandas()
+    got = table_store.read_current(spark, f"{out}/state").select(*STATE_COLUMNS).toPandas()
+    assert_same_rows(got, expected, ["id", "language"])
+
+
 def test_ingest_survives_restart(spark, source, tmp_path):
     landed, out = str(tmp_path / "landed"), str(tmp_path / "out")
     land(source, landed, "feed_pages", 3, 1)

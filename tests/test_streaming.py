@@ -59,6 +59,7 @@ def test_backlog_rewrites_the_state_once(spark, sf_small, tmp_path):
         maintain_state(spark, landed, f"{out}/state", f"{out}/ckpt", catalog_table=f"{out}/catalog", max_bytes=1)
     assert table_store.committed_versions(spark, f"{out}/state_changes") == [1, 2, 3, 4, 5]
     assert table_store.committed_versions(spark, f"{out}/state") == [3, 5]
+    assert table_store.committed_versions(spark, f"{out}/catalog") == [3, 5]
     expected = current_state(spark.read.parquet(f"{sf_small}/film_versions.parquet")).select(*STATE_COLUMNS).toPandas()
     got = table_store.read_current(spark, f"{out}/state").select(*STATE_COLUMNS).toPandas()
     assert_same_rows(got, expected, ["id", "language"])

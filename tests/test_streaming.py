@@ -65,6 +65,16 @@ def test_backlog_rewrites_the_state_once(spark, sf_small, tmp_path):
     assert_same_rows(got, expected, ["id", "language"])
 
 
+def test_backlog_of_requests_is_answered_at_once(spark, sf_small, tmp_path):
+    landed, out = str(tmp_path / "landed"), str(tmp_path / "out")
+    mapped = materialize(mapped_catalog(spark, sf_small), str(tmp_path / "mapped"))
+    land(sf_small, landed, "title_requests", 5, 5)
+    got = answer_stream(spark, landed, mapped, f"{out}/answers", f"{out}/ckpt").toPandas()
+    assert len([part for part in os.listdir(f"{out}/answers") if part.startswith("batch=")]) == 1
+    expected = closest_recent(spark.read.parquet(f"{sf_small}/title_requests.parquet"), mapped).toPandas()
+    assert_same_rows(got, expected, ["request_id"])
+
+
 def test_ingest_survives_restart(spark, source, tmp_path):
     landed, out = str(tmp_path / "landed"), str(tmp_path / "out")
     land(source, landed, "feed_pages", 3, 1)

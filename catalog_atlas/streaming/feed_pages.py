@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from catalog_atlas.session import materialize
 from catalog_atlas.sources import feed_pages as fp
 from catalog_atlas.sources.table_store import path_exists
-from catalog_atlas.streaming.common import batch_path, run_until_caught_up, table_stream
+from catalog_atlas.streaming.common import BATCH_BYTES, batch_path, run_until_caught_up, table_stream
 
 
 def _log_batch(out: str):
@@ -49,9 +49,9 @@ def compact(spark: SparkSession, out: str) -> DataFrame:
 
 
 def ingest_stream(spark: SparkSession, tables_dir: str, out: str, checkpoint: str,
-                  max_files: int = 1) -> DataFrame:
+                  max_bytes: int = BATCH_BYTES) -> DataFrame:
     """Run the ingest stream over everything landed so far and return the records table."""
-    pages = table_stream(spark, tables_dir, "feed_pages", max_files)
+    pages = table_stream(spark, tables_dir, "feed_pages", max_bytes)
     writer = pages.writeStream.option("checkpointLocation", checkpoint).foreachBatch(_log_batch(out))
     run_until_caught_up(writer)
     return compact(spark, out)

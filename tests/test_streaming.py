@@ -85,6 +85,15 @@ def test_ingest_survives_restart(spark, source, tmp_path):
     assert_same_rows(got, expected, ["run_id", "endpoint", "page", "position"])
 
 
+def test_backlog_of_pages_is_ingested_at_once(spark, sf_small, tmp_path):
+    landed, out = str(tmp_path / "landed"), str(tmp_path / "out")
+    land(sf_small, landed, "feed_pages", 4, 4)
+    got = ingest_stream(spark, landed, f"{out}/log", f"{out}/ckpt").toPandas()
+    assert len([part for part in os.listdir(f"{out}/log/fetches") if part.startswith("batch=")]) == 1
+    expected = fp.ingest(spark.read.parquet(f"{sf_small}/feed_pages.parquet")).toPandas()
+    assert_same_rows(got, expected, ["run_id", "endpoint", "page", "position"])
+
+
 def test_lookups_answer_each_request_once(spark, source, tmp_path):
     landed, out = str(tmp_path / "landed"), str(tmp_path / "out")
     mapped = materialize(mapped_catalog(spark, source), str(tmp_path / "mapped"))

@@ -1,11 +1,12 @@
 """Nearest neighbours between TF-IDF vectors.
 
 Exact mode: films are hashed into blocks; every pair of blocks (and every block with
-itself) meets in one group of ``applyInPandas``, where a numpy kernel computes all
-distances between the two blocks and keeps a short top list per film. A final rank
-window per film merges the lists. Blocks are balanced by the hash, so no film or
-block is larger than any other, and the work is the unavoidable all-pairs product
-spread over ``blocks²/2`` tasks.
+itself) meets in one group of ``applyInArrow``. There a matrix product in single precision
+leaves out the films that can't be near, the others are measured exactly, and a short top
+list per film remains. A final rank window per film merges the lists. Vectors travel as
+their non-zero elements. Blocks are balanced by the hash, so no film or block is larger
+than any other, and the work is the unavoidable all-pairs product spread over
+``blocks²/2`` groups of bounded memory.
 
 Approximate mode: films are ordered by a random-hyperplane code (similar vectors get
 similar codes) and cut into consecutive windows of ``window`` films, twice with a
@@ -27,6 +28,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -38,8 +40,10 @@ from catalog_atlas.session import checkpointed, ship_with_tasks
 ship_with_tasks(__name__)
 
 N_NEIGHBORS = 15
-BLOCK_ROWS = 1024
+BLOCK_ROWS = 16_384
 _EXTRA = 4
+_SINGLE_ERROR = 1e-5  # of a squared distance in single precision, for vectors of length 1
+_ROWS_AT_ONCE, _PAIRS_AT_ONCE = 256, 4_096
 
 
 def _pair_schema(group_cols: Sequence[str], source: DataFrame, key: str) -> T.StructType:
@@ -49,53 +53,93 @@ def _pair_schema(group_cols: Sequence[str], source: DataFrame, key: str) -> T.St
         T.StructField("distance", T.DoubleType())])
 
 
+def _dense(index: pa.ListArray, value: pa.ListArray, dim: int) -> np.ndarray:
+    rows = np.repeat(np.arange(len(index)), index.value_lengths().to_numpy())
+    out = np.zeros((len(index), dim))
+    out[rows, index.flatten().to_numpy()] = value.flatten().to_numpy()
+    return out
+
+
+def _place_in_run(ordered: np.ndarray) -> np.ndarray:
+    """Place of each element among the equal ones of a sorted array."""
+    return np.arange(len(ordered)) - np.searchsorted(ordered, ordered)
+
+
+def _copies(mat: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First row of each distinct vector, the vector of each row, and the row's place among its copies."""
+    _, first, which = np.unique(mat.view(np.dtype((np.void, mat.dtype.itemsize * mat.shape[1]))).ravel(),
+                                return_index=True, return_inverse=True)
+    order = np.argsort(which, kind="stable")
+    place = np.empty(len(which), dtype=np.int64)
+    place[order] = _place_in_run(which[order])
+    return first, which, place
+
+
+def _distances(mat_a: np.ndarray, rows: np.ndarray, mat_b: np.ndarray, cols: np.ndarray) -> np.ndarray:
+    out = np.empty(len(rows))
+    for low in range(0, len(rows), _PAIRS_AT_ONCE):
+        part = slice(low, low + _PAIRS_AT_ONCE)
+        diff = mat_a[rows[part]] - mat_b[cols[part]]
+        out[part] = np.sqrt((diff * diff).sum(1))
+    return out
+
+
+def _limit(apart: np.ndarray, take: int) -> np.ndarray:
+    """Per row, a value that at least ``take`` elements and few more don't exceed.
+
+    The smallest elements of ``take`` or more stretches of a row are as many elements of it.
+    """
+    stretch = max(1, apart.shape[1] // (8 * take))
+    least = apart[:, :apart.shape[1] // stretch * stretch].reshape(len(apart), stretch, -1).min(1)
+    return np.partition(least, take - 1, axis=1)[:, take - 1:take]
+
+
 def _top_pairs(ids_a: np.ndarray, mat_a: np.ndarray, ids_b: np.ndarray, mat_b: np.ndarray,
-               keep: int, same: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For every row of A, its ``keep`` nearest rows of B (exact distances, ties by id)."""
-    if len(ids_a) == 0 or len(ids_b) == 0:
-        empty = np.array([], dtype=np.int64)
-        return empty, empty, np.array([], dtype=float)
-    sq_a = (mat_a * mat_a).sum(1)
-    sq_b = (mat_b * mat_b).sum(1)
-    approx = np.sqrt(np.maximum(sq_a[:, None] + sq_b[None, :] - 2.0 * (mat_a @ mat_b.T), 0.0))
-    rounded = np.round(approx, 9)
-    if same:
-        np.fill_diagonal(rounded, np.inf)
-    take = min(keep, len(ids_b) - (1 if same else 0))
-    if take <= 0:
-        empty = np.array([], dtype=np.int64)
-        return empty, empty, np.array([], dtype=float)
-    order = np.lexsort((np.broadcast_to(ids_b, rounded.shape), rounded), axis=1)[:, :take]
-    rows = np.repeat(np.arange(len(ids_a)), take)
-    cols = order.reshape(-1)
-    diff = mat_a[rows] - mat_b[cols]
-    exact = np.sqrt((diff * diff).sum(1))
-    return ids_a[rows], ids_b[cols], exact
+               keep: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For every row of A, its ``keep`` nearest other rows of B (exact distances, ties by id); ids ascend.
+
+    Rows of A with equal vectors share one search. Of equal rows of B only the first can be in a list.
+    """
+    first, which, _ = _copies(mat_a)
+    listed = _copies(mat_b)[2] <= keep
+    ids_b, mat_b = ids_b[listed], mat_b[listed]
+    asked = mat_a[first]
+    take = min(keep + 1, len(ids_b))  # one more, as a row may meet itself
+    square = (mat_b * mat_b).sum(1)
+    margin = _SINGLE_ERROR * max(square.max(), (asked * asked).sum(1).max())
+    single, square = np.ascontiguousarray(mat_b.T, dtype=np.float32), square.astype(np.float32)
+    found = []
+    for low in range(0, len(asked), _ROWS_AT_ONCE):
+        # Squared distances without the part that is the same for a whole row.
+        apart = square - 2 * (asked[low:low + _ROWS_AT_ONCE].astype(np.float32) @ single)
+        limit = _limit(apart, take) + np.float32(margin)
+        rows, cols = np.nonzero(apart <= limit)
+        exact = _distances(asked[low:low + _ROWS_AT_ONCE], rows, mat_b, cols)
+        order = np.lexsort((cols, np.round(exact, 9), rows))
+        order = order[_place_in_run(rows[order]) < take]
+        found.append((cols[order].reshape(-1, take), exact[order].reshape(-1, take)))
+    cols, exact = (np.concatenate(part)[which] for part in zip(*found))
+    source, target = np.repeat(ids_a, take), ids_b[cols.reshape(-1)]
+    other = source != target
+    return source[other], target[other], exact.reshape(-1)[other]
 
 
 def _block_kernel(key: str, group_cols: Sequence[str], keep: int):
-    def kernel(pdf: pd.DataFrame) -> pd.DataFrame:
-        lo, hi = pdf["_lo"].iloc[0], pdf["_hi"].iloc[0]
-        pdf = pdf.sort_values(key)
-        parts = []
-        sides = [(pdf[pdf["_b"] == lo], pdf[pdf["_b"] == hi])]
-        if lo != hi:
-            sides.append((sides[0][1], sides[0][0]))
-        for a, b in sides:
-            mat_a = np.array(a["vector"].tolist(), dtype=float).reshape(len(a), -1)
-            mat_b = np.array(b["vector"].tolist(), dtype=float).reshape(len(b), -1)
-            src, dst, dist = _top_pairs(a[key].to_numpy(np.int64), mat_a,
-                                        b[key].to_numpy(np.int64), mat_b, keep, lo == hi)
-            parts.append(pd.DataFrame({key: src, "neighbour_id": dst, "distance": dist}))
-        out = pd.concat(parts, ignore_index=True)
-        for c in group_cols:
-            out.insert(0, c, pdf[c].iloc[0])
-        return out[[*group_cols, key, "neighbour_id", "distance"]]
+    def kernel(films: pa.Table) -> pa.Table:
+        films = films.sort_by(key).combine_chunks()
+        ids, block = films[key].to_numpy(), films["_b"].to_numpy()
+        index, value = (films[c].combine_chunks() for c in ("_index", "_value"))
+        mat = _dense(index, value, max(index.flatten().to_numpy(), default=0) + 1)
+        low, high = (block == films[side][0].as_py() for side in ("_lo", "_hi"))
+        sides = [(low, high)] if (low == high).all() else [(low, high), (high, low)]
+        parts = [_top_pairs(ids[a], mat[a], ids[b], mat[b], keep) for a, b in sides if a.any() and b.any()]
+        pairs = [np.concatenate(part) for part in zip(*parts)] or [np.array([], t) for t in (np.int64, np.int64, float)]
+        groups = [pa.array([films[c][0].as_py()] * len(pairs[0]), films[c].type) for c in group_cols]
+        return pa.table([*groups, *map(pa.array, pairs)], names=[*group_cols, key, "neighbour_id", "distance"])
     return kernel
 
 
 def _rank(pairs: DataFrame, k: int, key: str, group_cols: Sequence[str]) -> DataFrame:
-    pairs = pairs.dropDuplicates([*group_cols, key, "neighbour_id"])
     order = Window.partitionBy(*group_cols, key).orderBy(tie_key(F.col("distance")), F.col("neighbour_id"))
     return (pairs.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .select(*group_cols, key, F.col("rank").cast("int"), "neighbour_id", "distance"))
@@ -105,7 +149,14 @@ def _pairs_within(blocks: DataFrame, k: int, key: str, group_cols: Sequence[str]
     """Exact top lists of every film against each block it shares a group with."""
     schema = _pair_schema(group_cols, blocks, key)
     kernel = _block_kernel(key, group_cols, k + _EXTRA)
-    return blocks.groupBy(*group_cols, "_lo", "_hi").applyInPandas(kernel, schema)
+    return blocks.groupBy(*group_cols, "_lo", "_hi").applyInArrow(kernel, schema)
+
+
+def _elements(vectors: DataFrame, *cols: str) -> DataFrame:
+    """``cols`` with the places and values of the non-zero elements of ``vector``."""
+    filled = F.filter(F.transform("vector", lambda v, i: F.struct(i.alias("i"), v.alias("v"))), lambda e: e["v"] != 0)
+    return vectors.select(*cols, filled.alias("_e")).select(
+        *cols, F.col("_e.i").alias("_index"), F.col("_e.v").alias("_value"))
 
 
 def exact_knn(vectors: DataFrame, k: int = N_NEIGHBORS - 1, key: str = "id",
@@ -113,7 +164,7 @@ def exact_knn(vectors: DataFrame, k: int = N_NEIGHBORS - 1, key: str = "id",
     """Exact ``k`` nearest other films of every film (within its group)."""
     largest = vectors.groupBy(*group_cols).count().agg(F.max("count")).first()[0] or 0
     n_blocks = max(1, math.ceil(largest / block_rows))
-    blocks = vectors.select(*group_cols, key, "vector").withColumn(
+    blocks = _elements(vectors, *group_cols, key).withColumn(
         "_b", F.pmod(F.xxhash64(F.col(key)), F.lit(n_blocks)).cast("int"))
     other = F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1)))
     paired = (blocks.withColumn("_o", other)
@@ -162,7 +213,7 @@ def _window_pairs(vectors: DataFrame, k: int, key: str, tables: int, planes: int
     dim, n = vectors.select(F.size("vector")).first()[0], vectors.count()
     ranges = max(1, math.ceil(n / rows_per_range))
     normals = np.stack([_hyperplanes(dim, planes, seed * 1000 + t) for t in range(tables)])
-    base = checkpointed(vectors.select(key, "vector", _codes_udf(normals)(F.col("vector")).alias("_codes")))
+    base = checkpointed(_elements(vectors.withColumn("_codes", _codes_udf(normals)(F.col("vector"))), key, "_codes"))
     blocks = None
     for t in range(tables):
         ordered = (base.withColumn("_code", F.col("_codes")[t]).withColumn("_tie", F.xxhash64(F.col(key), F.lit(t)))
@@ -170,10 +221,10 @@ def _window_pairs(vectors: DataFrame, k: int, key: str, tables: int, planes: int
                    .sortWithinPartitions("_code", "_tie", key))
         part = F.spark_partition_id()
         local = F.monotonically_increasing_id() - F.shiftleft(part.cast("long"), 33)
-        tagged = ordered.select(key, "vector", part.alias("_part"), local.alias("_local"))
+        tagged = ordered.select(key, "_index", "_value", part.alias("_part"), local.alias("_local"))
         for shift in (0, window // 2):
             w = F.floor((F.col("_local") + shift) / window).cast("long")
-            group = tagged.select(key, "vector", F.concat_ws(":", F.lit(t), F.lit(shift), F.col("_part"), w).alias("_w"))
+            group = tagged.select(key, "_index", "_value", F.concat_ws(":", F.lit(t), F.lit(shift), F.col("_part"), w).alias("_w"))
             blocks = group if blocks is None else blocks.unionByName(group)
     blocks = blocks.withColumn("_b", F.lit(0)).withColumn("_lo", F.lit(0)).withColumn("_hi", F.lit(0))
     return _pairs_within(blocks, k, key, ["_w"]).drop("_w")
@@ -205,4 +256,5 @@ def approximate_knn(vectors: DataFrame, k: int = N_NEIGHBORS - 1, key: str = "id
         F.col("id").alias("first"), F.col("member").alias("neighbour_id"), "distance")
     pairs = films.select("id", "_h1", "_h2").join(first, ["_h1", "_h2"]).join(checkpointed(listed), "first").where(
         F.col("id") != F.col("neighbour_id"))
-    return _rank(pairs.select(F.col("id").alias(key), "neighbour_id", "distance"), k, key, [])
+    return _rank(pairs.select(F.col("id").alias(key), "neighbour_id", "distance").dropDuplicates([key, "neighbour_id"]),
+                 k, key, [])

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from catalog_atlas.operators import kmeans
+from catalog_atlas.operators import kmeans, vector_knn
 from catalog_atlas.operators.fuzzy import fuzzy_graph
 from catalog_atlas.operators.layout import fit_ab, pca_layout, umap_layout
 from catalog_atlas.operators.vector_knn import approximate_knn, exact_knn
@@ -56,6 +56,22 @@ def test_exact_knn_blocks_agree(vectors, knn):
     assert (a == b).all()
 
 
+def test_exact_knn_measures_few_pairs(monkeypatch):
+    rng = np.random.default_rng(5)
+    mat = rng.random((1500, 40)) * (rng.random((1500, 40)) < 0.3)
+    mat[::3] = 0.0  # many films without a vector, all equally far from each other film
+    mat[1::30] = mat[1]
+    ids, measured = np.arange(1500) * 7, []
+    real = vector_knn._distances
+    monkeypatch.setattr(vector_knn, "_distances", lambda a, rows, b, cols: measured.append(len(rows)) or real(a, rows, b, cols))
+    source, target, distance = vector_knn._top_pairs(ids, mat, ids, mat, 14)
+    got = {}
+    for i in np.lexsort((target, np.round(distance, 9), source)):
+        got.setdefault(source[i], []).append(target[i])
+    assert {i: near[:14] for i, near in got.items()} == {i: [n for n, _ in near] for i, near in brute_knn(ids, mat).items()}
+    assert sum(measured) < 40 * len(ids)
+
+
 def test_approximate_knn_recall(vectors, knn):
     approx = approximate_knn(vectors[0], window=32, tables=4).toPandas()
     n = len(vectors[1])

@@ -57,14 +57,20 @@ def _compare(asking: pd.DataFrame, candidates: pd.DataFrame, width: int, k: int)
     above = np.zeros(len(films), np.int64)
     for group in np.argsort(-limits.sum(0), kind="stable"):
         # What a film must reach to matter: its own least value, or the worst of its best so far.
-        rows = np.flatnonzero(limits[:, group] >= np.where(counted, least, best[:, -1]))
+        needed = np.where(counted, least, best[:, -1])
+        rows = np.flatnonzero(limits[:, group] >= needed)
         if not len(rows):
             continue
         members = np.arange(starts[group], min(starts[group] + GROUP_ROWS, len(others)))
-        found = np.round(films[rows] @ others[members].T, DECIMALS)
+        found = films[rows] @ others[members].T
+        reached = found.max(1) + 10.0 ** -DECIMALS >= needed[rows]
+        rows, found = rows[reached], np.round(found[reached], DECIMALS)
         same = (s_key[rows, None] == c_key[members]) | (s_title[rows, None] == c_title[members]) & (s_title[rows, None] >= 0)
         found[same] = -1
         above[rows] += (found > least[rows, None]).sum(1)
+        top = found.max(1)
+        better = (top > 0) & (top >= best[rows, -1])  # the other lists stay as they are
+        rows, found = rows[better], found[better]
         values = np.concatenate([best[rows], found], axis=1)
         places = np.concatenate([place[rows], np.broadcast_to(members, found.shape)], axis=1)
         kept = np.lexsort((np.where(places < 0, np.iinfo(np.int64).max, c_order[places]), -values), axis=1)[:, :k]

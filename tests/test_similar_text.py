@@ -6,6 +6,7 @@ import os
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -71,6 +72,19 @@ def test_quality_equals_a_comparison_of_all_films(spark, sf_small, monkeypatch,
     assert any(r[4] > 1 for r in got.values()) and any(r[0] is None for r in got.values())
 
 
+def test_only_lists_that_change_are_sorted(monkeypatch):
+    rng, n = np.random.default_rng(2), 600
+    terms = [np.unique(rng.integers(0, 60, 8)) for _ in range(2 * n)]
+    weights = [np.full(len(t), len(t) ** -0.5) for t in terms]
+    asking = pd.DataFrame({"s_key": range(n), "s_title": None, "terms": terms[:n], "weights": weights[:n], "least": np.nan})
+    others = pd.DataFrame({"c_key": range(n, 2 * n), "c_title": None, "c_order": range(n), "terms": terms[n:], "weights": weights[n:]})
+    real, sizes = np.lexsort, []
+    monkeypatch.setattr(similar_text, "GROUP_ROWS", 20)
+    monkeypatch.setattr(np, "lexsort", lambda keys, axis=-1: sizes.append(len(keys[0]) if np.ndim(keys[0]) > 1 else 0) or real(keys, axis=axis))
+    similar_text._compare(asking, others, 60, 1)
+    assert sum(sizes) < n * 30 / 3  # there are 30 groups
+
+
 def test_quality_without_candidates(spark, sf_small):
     rows = [(i, i, "Same", "lonely word", None, 1.0, "recent", 0.0, 0.0, 0) for i in range(3)]
     mapped = spark.createDataFrame(rows, SCHEMA)

@@ -1,12 +1,14 @@
 """Nearest neighbours between TF-IDF vectors.
 
-Exact mode: films are hashed into blocks; every pair of blocks (and every block with
-itself) meets in one group of ``applyInArrow``. There a matrix product in single precision
-leaves out the films that can't be near, the others are measured exactly, and a short top
-list per film remains. A final rank window per film merges the lists. Vectors travel as
-their non-zero elements. Blocks are balanced by the hash, so no film or block is larger
-than any other, and the work is the unavoidable all-pairs product spread over
-``blocks²/2`` groups of bounded memory.
+Exact mode: films are hashed into blocks. First every block meets itself in one group of
+``applyInArrow``, which gives each film a list and with it a reach: no film farther away
+than the last one listed can be among its nearest. Then every pair of blocks meets in one
+group. There one matrix product in single precision serves the films of both blocks, only
+pairs within the reach of either film are measured exactly, and a short list per film
+remains. A final rank window per film merges the lists. Vectors travel as their non-zero
+elements. Blocks are balanced by the hash, so no film or block is larger than any other,
+and the work is the unavoidable all-pairs product spread over ``blocks²/2`` groups of
+bounded memory.
 
 Approximate mode: films are ordered by a random-hyperplane code (similar vectors get
 similar codes) and cut into consecutive windows of ``window`` films, twice with a
@@ -124,6 +126,71 @@ def _top_pairs(ids_a: np.ndarray, mat_a: np.ndarray, ids_b: np.ndarray, mat_b: n
     return source[other], target[other], exact.reshape(-1)[other]
 
 
+def _nearest(seed: np.ndarray, other: np.ndarray, apart: np.ndarray, keep: int) -> np.ndarray:
+    """Places of the ``keep`` nearest pairs of every seed, ties to the smaller ``other``."""
+    order = np.lexsort((other, np.round(apart, 9), seed))
+    return order[_place_in_run(seed[order]) < keep]
+
+
+def _with_copies(found: np.ndarray, which: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first ``most`` rows that have each vector in ``found``: place in ``found``, and row."""
+    count = np.bincount(which)
+    start, listed = np.cumsum(count) - count, np.minimum(count, most)[found]
+    at = np.repeat(np.arange(len(found)), listed)
+    place = np.arange(len(at)) - np.repeat(np.cumsum(listed) - listed, listed)
+    return at, np.argsort(which, kind="stable")[start[found[at]] + place]
+
+
+class _Side:
+    """One of two blocks that meet: its films, their distinct vectors and how far each vector reaches."""
+
+    def __init__(self, ids: np.ndarray, mat: np.ndarray, reach: np.ndarray):
+        self.ids = ids
+        self.first, self.which, _ = _copies(mat)
+        self.mat = mat[self.first]
+        self.square = (self.mat * self.mat).sum(1)
+        self.reach = np.zeros(len(self.first))
+        np.maximum.at(self.reach, self.which, reach)
+
+    def nearest(self, other: _Side, mine: np.ndarray, its: np.ndarray, apart: np.ndarray, keep: int) -> list[np.ndarray]:
+        """Of the measured pairs of vectors, those that can be among the ``keep`` nearest of one of mine."""
+        near = np.flatnonzero(np.round(apart, 9) <= np.round(self.reach[mine], 9))
+        near = near[_nearest(mine[near], other.first[its[near]], apart[near], keep)]
+        return [mine[near], its[near], apart[near]]
+
+    def films(self, other: _Side, mine: np.ndarray, its: np.ndarray, apart: np.ndarray, keep: int) -> tuple[np.ndarray, ...]:
+        """The same pairs between films: ids of mine and of the other block, and their distance."""
+        at, rows = _with_copies(its, other.which, keep)
+        best = _nearest(mine[at], rows, apart[at], keep)
+        at, rows = at[best], rows[best]
+        every, own = _with_copies(mine[at], self.which, len(self.which))
+        return self.ids[own], other.ids[rows[every]], apart[at[every]]
+
+
+def _pairs_in_reach(a: _Side, b: _Side, keep: int) -> list[tuple[np.ndarray, ...]]:
+    """For every film of two blocks, its ``keep`` nearest films of the other block within its reach."""
+    margin = _SINGLE_ERROR * max(a.square.max(), b.square.max())
+    # One product gives minus half of the squared distance.
+    left = np.column_stack([a.mat, -a.square / 2, np.ones(len(a.mat))]).astype(np.float32)
+    right = np.ascontiguousarray(np.column_stack([b.mat, np.ones(len(b.mat)), -b.square / 2]).T, dtype=np.float32)
+    least_a, least_b = ((-side.reach ** 2 / 2 - margin).astype(np.float32) for side in (a, b))
+    none = [np.array([], t) for t in (np.int64, np.int64, float)]
+    of_a, of_b = [none], [none]
+    for low in range(0, len(left), _ROWS_AT_ONCE):
+        close = left[low:low + _ROWS_AT_ONCE] @ right
+        wanted = close >= least_a[low:low + _ROWS_AT_ONCE, None]
+        wanted |= close >= least_b
+        rows, cols = np.divmod(np.flatnonzero(wanted), len(b.mat))
+        rows += low
+        apart = _distances(a.mat, rows, b.mat, cols)
+        of_a.append(a.nearest(b, rows, cols, apart, keep))
+        of_b.append([cols, rows, apart])
+        if sum(len(part[0]) for part in of_b) > 4 * keep * len(b.mat):
+            of_b = [b.nearest(a, *map(np.concatenate, zip(*of_b)), keep)]
+    return [a.films(b, *map(np.concatenate, zip(*of_a)), keep),
+            b.films(a, *b.nearest(a, *map(np.concatenate, zip(*of_b)), keep), keep)]
+
+
 def _block_kernel(key: str, group_cols: Sequence[str], keep: int):
     def kernel(films: pa.Table) -> pa.Table:
         films = films.sort_by(key).combine_chunks()
@@ -131,8 +198,13 @@ def _block_kernel(key: str, group_cols: Sequence[str], keep: int):
         index, value = (films[c].combine_chunks() for c in ("_index", "_value"))
         mat = _dense(index, value, max(index.flatten().to_numpy(), default=0) + 1)
         low, high = (block == films[side][0].as_py() for side in ("_lo", "_hi"))
-        sides = [(low, high)] if (low == high).all() else [(low, high), (high, low)]
-        parts = [_top_pairs(ids[a], mat[a], ids[b], mat[b], keep) for a, b in sides if a.any() and b.any()]
+        if (low == high).all():
+            parts = [_top_pairs(ids, mat, ids, mat, keep)]
+        elif low.any() and high.any():
+            reach = films["_reach"].to_numpy()
+            parts = _pairs_in_reach(*(_Side(ids[side], mat[side], reach[side]) for side in (low, high)), keep)
+        else:
+            parts = []
         pairs = [np.concatenate(part) for part in zip(*parts)] or [np.array([], t) for t in (np.int64, np.int64, float)]
         groups = [pa.array([films[c][0].as_py()] * len(pairs[0]), films[c].type) for c in group_cols]
         return pa.table([*groups, *map(pa.array, pairs)], names=[*group_cols, key, "neighbour_id", "distance"])
@@ -166,11 +238,19 @@ def exact_knn(vectors: DataFrame, k: int = N_NEIGHBORS - 1, key: str = "id",
     n_blocks = max(1, math.ceil(largest / block_rows))
     blocks = _elements(vectors, *group_cols, key).withColumn(
         "_b", F.pmod(F.xxhash64(F.col(key)), F.lit(n_blocks)).cast("int"))
-    other = F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1)))
-    paired = (blocks.withColumn("_o", other)
+    own = _rank(_pairs_within(blocks.withColumn("_lo", F.col("_b")).withColumn("_hi", F.col("_b")), k, key, group_cols),
+                k, key, group_cols)
+    if n_blocks == 1:
+        return own
+    own = checkpointed(own)
+    # A film whose list is full can do without any film farther away than the last one listed.
+    full = own.where(F.col("rank") == k).select(*group_cols, key, F.col("distance").alias("_reach"))
+    paired = (blocks.join(full, [*group_cols, key], "left").fillna(math.inf, ["_reach"])
+              .withColumn("_o", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1)))).where("_o <> _b")
               .withColumn("_lo", F.least("_b", "_o")).withColumn("_hi", F.greatest("_b", "_o"))
               .drop("_o"))
-    return _rank(_pairs_within(paired, k, key, group_cols), k, key, group_cols)
+    pairs = _pairs_within(paired, k, key, group_cols).unionByName(own.drop("rank"))
+    return _rank(pairs, k, key, group_cols)
 
 
 def _hyperplanes(dim: int, n_planes: int, seed: int) -> np.ndarray:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -72,6 +73,31 @@ def test_exact_knn_measures_few_pairs(monkeypatch):
     assert sum(measured) < 40 * len(ids)
 
 
+def test_two_blocks_share_only_pairs_within_reach():
+    rng = np.random.default_rng(6)
+    mat = rng.random((1200, 40)) * (rng.random((1200, 40)) < 0.3)
+    mat[::7] = 0.0  # films without a vector, and films with equal ones, in both blocks
+    mat[1::30] = mat[1]
+    ids, block = np.arange(1200) * 3, np.arange(1200) % 5 // 3
+    lists, reach = {i: [] for i in ids}, np.zeros(1200)
+    for b in (0, 1):
+        own = np.flatnonzero(block == b)
+        for i, near in brute_knn(ids[own], mat[own]).items():
+            lists[i] += near
+            reach[i // 3] = near[-1][1]
+    filled = [np.flatnonzero(row) for row in mat]
+    films = pa.table({"id": ids, "_b": block, "_lo": np.zeros(1200, int), "_hi": np.ones(1200, int), "_reach": reach,
+                      "_index": pa.array(filled, pa.list_(pa.int64())),
+                      "_value": pa.array([row[at] for row, at in zip(mat, filled)], pa.list_(pa.float64()))})
+    pairs = vector_knn._block_kernel("id", [], 14)(films).to_pydict()
+    assert len(pairs["id"]) < 12 * len(ids)
+    for i, j, distance in zip(*pairs.values()):
+        assert round(distance, 9) <= round(reach[i // 3], 9)
+        lists[i].append((j, distance))
+    merged = {i: [n for n, _ in sorted(near, key=lambda e: (round(e[1], 9), e[0]))[:14]] for i, near in lists.items()}
+    assert merged == {i: [n for n, _ in near] for i, near in brute_knn(ids, mat).items()}
+
+
 def test_approximate_knn_recall(vectors, knn):
     approx = approximate_knn(vectors[0], window=32, tables=4).toPandas()
     n = len(vectors[1])

@@ -1,11 +1,10 @@
 """k-means on the two-dimensional map.
 
-Centroids are few (k per group). They travel as a small broadcast table with one
-row per group holding the group's centroid array, and every point picks its nearest
-centroid with ``array_min`` in the JVM; the points are never shuffled to assign.
-Keeping the centroids as data rather than literals lets every iteration reuse the
-same compiled plan. One iteration is a single aggregate over the points whose
-result has one row per centroid. Sums of coordinates are taken in decimal,
+Centroids are few (k per group). They travel with the tasks, and every point picks its
+nearest centroid where it lies; the points are never shuffled to assign. They are few
+bytes, so they are dealt over as many files as tasks run at a time before the first
+iteration. One iteration is a single aggregate over the points whose result has one row
+per centroid. Sums of coordinates are taken in decimal,
 which is exact, so the centroids do not depend on how the points are partitioned.
 
 Several settings (one per k) go through the same iterations side by side: each point
@@ -15,15 +14,16 @@ such as fetch runs, are each clustered whole in the task that holds them.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from catalog_atlas.functions.geometry import euclidean_distance, tie_key
+from catalog_atlas.functions.geometry import TIE_DECIMALS, euclidean_distance, tie_key
 from catalog_atlas.session import checkpointed, ship_with_tasks
 
 Point = tuple[float, float]
@@ -51,6 +51,32 @@ def nearest_centroid(x: Column, y: Column, centres: Column) -> Column:
     return F.array_min(F.transform(centres, score))
 
 
+def _labelled(points: DataFrame, centres: Mapping[object, Sequence[Point]]) -> DataFrame:
+    """``g, x, y`` with the ``cluster`` and ``distance`` of ``nearest_centroid`` among the group's centres."""
+    ship_with_tasks(__name__)
+    places = {int(g): np.array(pts, dtype=float).reshape(-1, 2) for g, pts in centres.items()}
+
+    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            group, x, y = (column.to_numpy(zero_copy_only=False) for column in batch.columns)
+            cluster, distance = np.zeros(len(group), np.int32), np.zeros(len(group))
+            for g, place in places.items():
+                rows = np.flatnonzero(group == g)
+                apart = np.sqrt((x[rows, None] - place[:, 0]) ** 2 + (y[rows, None] - place[:, 1]) ** 2)
+                cluster[rows] = np.round(apart, TIE_DECIMALS).argmin(1)
+                distance[rows] = apart[np.arange(len(rows)), cluster[rows]]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(cluster), pa.array(distance)],
+                                             ["g", "x", "y", "cluster", "distance"])
+
+    wanted = points.where(F.col("g").isin(list(places))).select(F.col("g").cast("long"), "x", "y")
+    return wanted.mapInArrow(label, "g long, x double, y double, cluster int, distance double")
+
+
+def _spread(points: DataFrame) -> DataFrame:
+    """The points in as many files as tasks run at a time: every round reads them, and they are few bytes."""
+    return checkpointed(points.repartition(points.sparkSession.sparkContext.defaultParallelism))
+
+
 _CENTRES = "g long, _cs array<struct<c: int, cx: double, cy: double>>"
 
 
@@ -71,14 +97,13 @@ def assign(points: DataFrame, centroids: Sequence[Point]) -> DataFrame:
 
 
 def _stats(points: DataFrame, centres: Mapping[object, Sequence[Point]]) -> dict:
-    best = nearest_centroid(F.col("x"), F.col("y"), F.col("_cs"))
     rows = (
-        _with_centres(points, centres).withColumn("_b", best)
-        .groupBy("g", F.col("_b.cluster").alias("cluster"))
+        _labelled(points, centres)
+        .groupBy("g", "cluster")
         .agg(F.count(F.lit(1)).alias("n"),
              F.sum(F.col("x").cast(_EXACT)).alias("sx"),
              F.sum(F.col("y").cast(_EXACT)).alias("sy"),
-             F.sum(F.col("_b.distance") * F.col("_b.distance")).alias("cost"))
+             F.sum(F.col("distance") * F.col("distance")).alias("cost"))
         .collect()
     )
     out: dict = {}
@@ -98,7 +123,7 @@ def lloyd(points: DataFrame, start: Mapping[object, Sequence[Point]], max_iter:
     ``points`` has ``g``, ``x`` and ``y``. A centroid without points stays where it is.
     Returns, per group, ``(centroid, size, cost)`` for every cluster number.
     """
-    pts = checkpointed(points.select("g", "x", "y"))
+    pts = _spread(points.select("g", "x", "y"))
     centres = {g: [tuple(map(float, p)) for p in cs] for g, cs in start.items()}
     active = set(centres)
     for _ in range(max_iter):
@@ -138,7 +163,7 @@ def kmeans_plus_plus(points: DataFrame, k: int, seed: int = 42) -> dict[int, lis
     does not depend on partitioning. A group with fewer than ``k`` distinct points
     gets one centre per distinct point.
     """
-    pts = checkpointed(points.select(F.col("g").cast("long").alias("g"), F.col("key").alias("_key"), "x", "y"))
+    pts = _spread(points.select(F.col("g").cast("long").alias("g"), F.col("key").alias("_key"), "x", "y"))
     firsts = pts.groupBy("g").agg(
         F.min_by(F.struct("x", "y"), F.struct(_uniform(seed, 0), F.col("_key"))).alias("_p")).collect()
     centres: dict[int, list[Point]] = {r["g"]: [(r["_p"]["x"], r["_p"]["y"])] for r in firsts}

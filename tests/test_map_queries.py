@@ -222,3 +222,16 @@ def test_preservation_matches_brute_force(spark, sf_mid, knn):
         near = {n for n, _ in on_map[fid]}
         kept = len(by_id.get(fid, set()) & near)
         assert got[fid][0] == kept
+
+
+def test_every_task_takes_part_in_a_kmeans_round(spark):
+    points = spark.range(0, 400, 1, 1).select(
+        (F.col("id") % 2).alias("g"), (F.col("id") % 20).cast("double").alias("x"), (F.col("id") / 40).alias("y"))
+    dealt = kmeans._spread(points)
+    assert dealt.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
+    centres = {0: [(9.0, 2.0), (3.0, 2.0), (3.0, 8.0)], 1: [(5.0, 5.0), (15.0, 5.0)]}  # many points lie between two
+    got = kmeans._labelled(dealt, centres).collect()
+    assert len(got) == 400
+    for r in got:
+        apart = [round(math.dist((r.x, r.y), c), 9) for c in centres[r.g]]
+        assert r.cluster == apart.index(min(apart)) and math.isclose(r.distance, min(apart), abs_tol=1e-8)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
+from catalog_atlas.operators.neighbour_descent import _packed
 from catalog_atlas.operators.vector_knn import approximate_knn
 
 SCHEMA = "id long, vector array<double>"
@@ -38,3 +39,14 @@ def test_few_or_only_empty_vectors(spark):
     rows = approximate_knn(spark.createDataFrame([(i, [0.0, 0.0]) for i in range(4)], SCHEMA)).collect()
     assert sorted((r["id"], r["rank"], r["neighbour_id"]) for r in rows)[:3] == [(0, 1, 1), (0, 2, 2), (0, 3, 3)]
     assert len(rows) == 12
+
+
+def test_vectors_travel_to_meetings_in_four_bytes_an_element(spark):
+    vector = np.zeros(500)
+    vector[[3, 77, 499]] = [2e6, 1.0e6, -3e5]  # beyond the range of half precision itself
+    rows = spark.createDataFrame([(1, vector.tolist())], SCHEMA)
+    film = rows.select(_packed("vector", 500, "f2").alias("film")).first()["film"]
+    assert len(film["cells"]) == 3 * 4
+    cells = np.frombuffer(bytes(film["cells"]), [("place", np.uint16), ("value", np.float16)])
+    assert cells["place"].tolist() == [3, 77, 499]
+    assert np.allclose(cells["value"].astype(float) * film["scale"], [2e6, 1.0e6, -3e5], rtol=1e-3)

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from catalog_atlas.operators import kmeans, vector_knn
-from catalog_atlas.operators.fuzzy import fuzzy_graph
+from catalog_atlas.operators.fuzzy import fuzzy_graph, list_weights
 from catalog_atlas.operators.layout import fit_ab, pca_layout, umap_layout
 from catalog_atlas.operators.vector_knn import approximate_knn, exact_knn
 from catalog_atlas.plans import map_queries as mq
@@ -144,6 +144,16 @@ def test_fuzzy_graph_matches_reference(spark, knn):
     assert all(math.isclose(got[k], expected[k], rel_tol=1e-6, abs_tol=1e-12) for k in expected)
 
 
+def test_weights_of_many_films_come_from_one_bisection():
+    lists = [[0.2, 0.5, 0.9, 1.1, 1.2, 1.3], [0.0, 0.0, 0.7, 0.8, 1.0], [0.4]]
+    filled = np.full((3, 6), np.inf)
+    for row, distances in zip(filled, lists):
+        row[:len(distances)] = distances
+    got = list_weights(filled, np.log2(6))
+    for row, distances in zip(got, lists):
+        assert np.allclose(row[:len(distances)], _fuzzy_reference(distances, 6), atol=1e-9)
+
+
 def test_fuzzy_small_case(spark):
     knn = spark.createDataFrame([(1, 1, 2, 1.0), (1, 2, 3, 2.0), (1, 3, 4, 3.0), (2, 1, 1, 2.0)],
                                 "id long, rank int, neighbour_id long, distance double")

@@ -16,10 +16,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from catalog_atlas.functions.text import drop_words, tokenize
+from catalog_atlas.session import checkpointed, ship_with_tasks
 
 MAX_FEATURES = 500
 # Above this many words a linear in-plan lookup per token gets slow; an anti-join takes over.
@@ -100,23 +103,28 @@ def tfidf_weights(counts: DataFrame, vocab: DataFrame, key: str = "id",
     return raw.select(*group_cols, key, "term", (F.col("_raw") / norm).alias("weight"))
 
 
+def filled_vectors(index: pa.Array, weight: pa.Array, width: pa.Array) -> pa.Array:
+    """Vectors of the given widths with each weight at its index, 0.0 elsewhere; a missing list has no weights."""
+    ends = np.append(0, np.cumsum(width.to_numpy(zero_copy_only=False)))
+    rows = np.repeat(np.arange(len(index)), index.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
+    values = np.zeros(ends[-1])
+    values[ends[rows] + index.flatten().to_numpy(zero_copy_only=False)] = weight.flatten().to_numpy(zero_copy_only=False)
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values))
+
+
 def dense_vectors(films: DataFrame, weights: DataFrame, vocab: DataFrame, key: str = "id",
                   group_cols: Sequence[str] = ()) -> DataFrame:
     """One vector per film over its vocabulary's indices, 0.0 where a term is absent."""
+    ship_with_tasks(__name__)
     keep = [*group_cols, key]
     indexed = weights.join(vocab.select(*group_cols, "term", "index") if group_cols
                            else F.broadcast(vocab.select("term", "index")), [*group_cols, "term"])
-    sparse = indexed.groupBy(*keep).agg(
-        F.map_from_entries(F.collect_list(F.struct("index", "weight"))).alias("_m"))
+    sparse = indexed.groupBy(*keep).agg(F.collect_list(F.struct("index", "weight")).alias("_w"))
     sizes = vocab.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_v"))
     rows = films.select(*keep).join(sparse, keep, "left")
     # A group without any vocabulary keeps its films, with vectors of width 0.
     rows = rows.join(sizes, list(group_cols), "left") if group_cols else _join_small(rows, sizes, group_cols)
-    width = F.coalesce(F.col("_v"), F.lit(0))
-    vector = F.when(width > 0, F.transform(
-        F.sequence(F.lit(0), (width - 1).cast("int")),
-        lambda i: F.coalesce(F.element_at(F.col("_m"), i), F.lit(0.0)))).otherwise(
-        F.array().cast("array<double>"))
+    vector = F.arrow_udf(filled_vectors, "array<double>")("_w.index", "_w.weight", F.coalesce("_v", F.lit(0)))
     return rows.select(*keep, vector.alias("vector"))
 
 
@@ -134,10 +142,13 @@ def empty_vector_films(films: DataFrame, tokens: DataFrame, weights: DataFrame,
 def tfidf(films: DataFrame, stop_words: DataFrame, max_features: int = MAX_FEATURES,
           key: str = "id", text: str = "overview", group_cols: Sequence[str] = ()
           ) -> dict[str, DataFrame]:
-    """Every TF-IDF table of a catalog: tokens, counts, idf, vocabulary and weights."""
+    """Every TF-IDF table of a catalog: tokens, counts, idf, vocabulary and weights.
+
+    Counts and vocabulary are written once, as all that follows reads them several times.
+    """
     tokens = overview_tokens(films, stop_words, key, text, group_cols)
-    counts = term_counts(tokens, key, group_cols)
+    counts = checkpointed(term_counts(tokens, key, group_cols))
     idf = term_idf(counts, document_count(films, group_cols), group_cols)
-    vocab = vocabulary(counts, idf, max_features, group_cols)
+    vocab = checkpointed(vocabulary(counts, idf, max_features, group_cols))
     weights = tfidf_weights(counts, vocab, key, group_cols)
     return {"tokens": tokens, "counts": counts, "idf": idf, "vocabulary": vocab, "weights": weights}

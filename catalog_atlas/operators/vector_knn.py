@@ -224,11 +224,24 @@ def _pairs_within(blocks: DataFrame, k: int, key: str, group_cols: Sequence[str]
     return blocks.groupBy(*group_cols, "_lo", "_hi").applyInArrow(kernel, schema)
 
 
+def _nonzero(vectors: pa.Array) -> pa.Array:
+    """Places and values of the non-zero elements of each vector."""
+    sizes = vectors.value_lengths().to_numpy(zero_copy_only=False)
+    flat = vectors.flatten().to_numpy(zero_copy_only=False)
+    starts = np.append(0, np.cumsum(sizes))
+    filled = np.flatnonzero(flat)
+    rows = np.searchsorted(starts, filled, side="right") - 1
+    ends = pa.array(np.searchsorted(filled, starts), pa.int32())
+    return pa.StructArray.from_arrays(
+        [pa.ListArray.from_arrays(ends, pa.array(filled - starts[rows], pa.int32())),
+         pa.ListArray.from_arrays(ends, pa.array(flat[filled]))], ["index", "value"])
+
+
 def _elements(vectors: DataFrame, *cols: str) -> DataFrame:
     """``cols`` with the places and values of the non-zero elements of ``vector``."""
-    filled = F.filter(F.transform("vector", lambda v, i: F.struct(i.alias("i"), v.alias("v"))), lambda e: e["v"] != 0)
-    return vectors.select(*cols, filled.alias("_e")).select(
-        *cols, F.col("_e.i").alias("_index"), F.col("_e.v").alias("_value"))
+    nonzero = F.arrow_udf(_nonzero, "index array<int>, value array<double>")
+    return vectors.select(*cols, nonzero("vector").alias("_e")).select(
+        *cols, F.col("_e.index").alias("_index"), F.col("_e.value").alias("_value"))
 
 
 def exact_knn(vectors: DataFrame, k: int = N_NEIGHBORS - 1, key: str = "id",

@@ -23,11 +23,11 @@ def catalog_tfidf(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
 
 
 def overview_tokens_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return catalog_tfidf(spark, tables_dir)["tokens"]
+    return text.overview_tokens(catalog(spark, tables_dir), tables.stop_words(spark, tables_dir))
 
 
 def term_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return catalog_tfidf(spark, tables_dir)["counts"]
+    return text.term_counts(overview_tokens_job(spark, tables_dir))
 
 
 def term_idf_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -88,3 +88,13 @@ def test_per_run_vocabularies_are_independent(spark, sf_mid):
         assert math.isclose(sum(v * v for v in r[2]), 1.0, rel_tol=1e-9)
     per_run = t["vocabulary"].groupBy("run_id").count().collect()
     assert all(r["count"] <= 500 for r in per_run)
+
+
+def test_synopses_are_tokenised_once_for_all_tables(spark, tmp_path):
+    films = [(1, "un chat noir"), (2, "un chien"), (3, "")]
+    spark.createDataFrame(films, "id long, overview string").write.parquet(str(tmp_path / "films"))
+    stop_words = spark.createDataFrame([("un",)], "word string")
+    t = text.tfidf(spark.read.parquet(str(tmp_path / "films")), stop_words)
+    for name in ("counts", "vocabulary", "weights"):
+        assert not [f for f in t[name].inputFiles() if str(tmp_path) in f], name
+    assert {(r["id"], r["term"]) for r in t["weights"].collect()} == {(1, "chat"), (1, "noir"), (2, "chien")}

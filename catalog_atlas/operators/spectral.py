@@ -8,26 +8,31 @@ A small block of columns is multiplied by the matrix ``DEGREE`` times, as Chebys
 polynomials, which stay well apart. Each product is a join of the links with the block and
 a sum per film. The best combinations of all these columns follow from their inner
 products, a matrix whose size doesn't depend on the catalog; they start the next cycle, until
-the eigenvalues settle. Sums are taken in decimals, which are exact, so the result does not
-depend on how Spark partitions the data.
+the eigenvalues settle. No column is longer than 1, so neither is any of these sums: they are
+taken in whole steps of 2^-60, which is exact, and the result does not depend on how Spark
+partitions the data.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from catalog_atlas.session import checkpointed
+from catalog_atlas.session import checkpointed, ship_with_tasks
 
 #: Columns multiplied together; two are wanted, the others speed up their separation.
 BLOCK = 4
-DEGREE = 6
+#: Long cycles settle in fewer products: what a cycle gains grows with the square of its length.
+DEGREE = 16
 #: The two eigenvalues may still change by this much in the last cycle.
 SETTLED = 1e-5
-_EXACT = "decimal(38,20)"
+_EXACT = "decimal(38,20)"  # for degrees, which have no bound
+_STEPS = 2.0 ** 60
 
 
 def _sum(value: Column) -> Column:
@@ -36,8 +41,9 @@ def _sum(value: Column) -> Column:
 
 def _product(links: DataFrame, block: DataFrame) -> DataFrame:
     """The scaled matrix times each column of ``block`` (``id, v``)."""
-    parts = [_sum(F.col("w") * F.col("v")[c]) for c in range(BLOCK)]
-    return links.join(block, F.col("dst") == F.col("id")).groupBy("src").agg(F.array(*parts).alias("p")).withColumnRenamed("src", "id")
+    parts = [F.sum((F.col("w") * F.col("v")[c] * _STEPS).cast("long")) / _STEPS for c in range(BLOCK)]
+    met = links.join(block.hint("shuffle_hash"), F.col("dst") == F.col("id"))
+    return met.groupBy("src").agg(F.array(*parts).alias("p")).withColumnRenamed("src", "id")
 
 
 def _chebyshev(links: DataFrame, first: DataFrame) -> DataFrame:
@@ -56,9 +62,21 @@ def _chebyshev(links: DataFrame, first: DataFrame) -> DataFrame:
 
 def _inner_products(columns: DataFrame, size: int) -> np.ndarray:
     """Inner products of all pairs of the ``size`` columns in the array ``basis``."""
-    one = columns.select(F.posexplode("basis").alias("i", "a"), "basis")
-    sums = one.groupBy("i").agg(*[_sum(F.col("a") * F.col("basis")[j]) for j in range(size)]).collect()
-    return np.array([row[1:] for row in sorted(sums)], dtype=float)
+    ship_with_tasks(__name__)
+
+    def products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((size, size), np.int64)
+        for batch in batches:
+            basis = batch.column(0).flatten().to_numpy().reshape(-1, size).T.copy()
+            for i in range(size):
+                sums[i, i:] += np.rint(basis[i:] * (basis[i] * _STEPS)).astype(np.int64).sum(1)
+        i, j = np.triu_indices(size)
+        yield pa.RecordBatch.from_arrays([pa.array(i), pa.array(j), pa.array(sums[i, j])], ["i", "j", "s"])
+
+    out = np.zeros((size, size))
+    for i, j, total in columns.select("basis").mapInArrow(products, "i long, j long, s long").groupBy("i", "j").agg(F.sum("s")).collect():
+        out[i, j] = out[j, i] = total / _STEPS
+    return out
 
 
 def _best(products: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -98,7 +116,8 @@ def spectral_layout(films: DataFrame, graph: DataFrame, seed: int = 42) -> DataF
     known = checkpointed(films.join(degrees, films["id"] == degrees["src"], "left").select(
         "id", F.sqrt(F.coalesce("d", F.lit(0.0)) / total).alias("known")))
 
-    draws = [(F.xxhash64("id", F.lit(seed + c)) / 2.0 ** 63) for c in range(BLOCK)]
+    length = films.count() ** 0.5
+    draws = [(F.xxhash64("id", F.lit(seed + c)) / 2.0 ** 63 / length) for c in range(BLOCK)]
     block, before = films.select("id", F.array(*draws).alias("v")), None
     while True:
         basis = checkpointed(_chebyshev(links, block).join(known, "id").select(

@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from catalog_atlas.operators import spectral
 from catalog_atlas.operators.spectral import spectral_layout
 from catalog_atlas.plans import map_queries as mq
 from catalog_atlas.operators.fuzzy import fuzzy_graph
@@ -47,6 +48,14 @@ def test_small_graphs(spark, links):
     check(spark.createDataFrame([(f,) for f in films], "id long"), spark.createDataFrame(links, GRAPH))
 
 
+def test_close_eigenvalues_settle_in_few_products(spark, monkeypatch):
+    calls, product = [], spectral._product
+    monkeypatch.setattr(spectral, "_product", lambda *args: calls.append(1) or product(*args))
+    links = [(i, i + 1, 1.0) for i in range(60)]
+    check(spark.createDataFrame([(f,) for f in range(61)], "id long"), spark.createDataFrame(links, GRAPH))
+    assert len(calls) <= 50
+
+
 def test_two_films_lie_at_zero(spark):
     rows = spectral_layout(spark.createDataFrame([(1,), (2,)], "id long"), spark.createDataFrame([(1, 2, 1.0)], GRAPH))
     assert sorted(map(tuple, rows.collect())) == [(1, 0.0, 0.0), (2, 0.0, 0.0)]

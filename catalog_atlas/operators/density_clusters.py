@@ -12,6 +12,8 @@ films behind it. Parts of a block that don't touch each other are separate tasks
 from __future__ import annotations
 
 import math
+from itertools import groupby
+from operator import itemgetter
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -47,11 +49,13 @@ def merge_part(nodes: pd.DataFrame, edges: pd.DataFrame) -> pd.DataFrame:
             n = root[n]
         return n
 
-    for gap, batch in edges.sort_values(["gap", "a", "b"]).groupby("gap", sort=True):
+    ordered = edges.sort_values(["gap", "a", "b"])
+    links = zip(*(ordered[c].tolist() for c in ("gap", "u", "v", "a", "b")))
+    for gap, batch in groupby(links, key=itemgetter(0)):
         per_film = 1.0 / max(gap, LEAST_LEVEL)
         joined, names = {}, {}
-        for e in batch.itertuples():
-            u, v = find(e.u), find(e.v)
+        for _, near, far, a, b in batch:
+            u, v = find(near), find(far)
             if u == v:
                 continue
             parts_u, parts_v = joined.pop(u, [u]), joined.pop(v, [v])
@@ -59,7 +63,7 @@ def merge_part(nodes: pd.DataFrame, edges: pd.DataFrame) -> pd.DataFrame:
                 u, v, parts_u, parts_v = v, u, parts_v, parts_u
             root[v] = u
             parts_u.extend(parts_v)
-            joined[u], names[u] = parts_u, f"{e.a}-{e.b}"
+            joined[u], names[u] = parts_u, f"{a}-{b}"
         for top, parts in joined.items():
             films = sum(state[p][0] for p in parts)
             groups = [state[p] for p in parts if state[p][1] is not None]

@@ -99,6 +99,16 @@ def test_tree_weighs_as_little_as_a_plain_one(spark):
     assert sum(e.gap for e in edges) == pytest.approx(total, rel=1e-12)
 
 
+def test_tree_over_many_tiles(spark):
+    pts = planted()[:130]
+    gap, core = gaps(pts)
+    points = spark.createDataFrame([(i, float(x), float(y), float(core[i])) for i, (x, y) in enumerate(pts)],
+                                   "id long, x double, y double, core double")
+    one, many = (sorted(map(tuple, spanning_tree(points, tile_rows=rows).collect())) for rows in (512, 12))
+    assert one == many and len(many) == len(pts) - 1
+    assert all(e[0] == pytest.approx(gap[e[1], e[2]], rel=1e-12) for e in many)
+
+
 def test_few_films_have_no_clusters(spark):
     pts = planted()
     for n in (0, 1, 14, 15):
